@@ -35,6 +35,36 @@ def rank_by_unique_key(df: DataFrame, key: str, name: str, partitions: int | Non
     )
 
 
+def rank_within_groups(df: DataFrame, group: str, order: list, name: str, partitions: int | None = None) -> DataFrame:
+    """1-based rank inside each group by a total order, without a per-group sort task.
+
+    A group may hold a third of the table, so a window over it would sort it
+    in one task. Rows are range-partitioned on (group, order); a row's rank is
+    its position inside its partition plus the rows of its group in earlier
+    partitions, taken from a table of one row per (partition, group).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(group), *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order))
+    )
+    sizes = local.groupBy("_part", group).agg(F.max("_local").alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        group,
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return (
+        local.join(offsets, ["_part", group])
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
 def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two single-row summaries side by side."""
     return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
