@@ -91,7 +91,7 @@ def plan_baskets(
     near = nearest_stores(within, settings.stores_per_request)
     parsed = parse_items(items)
     pairs = near.join(parsed, "request_id")
-    store_terms = pairs.select(*STORE, "term", "stems", "exclusions", "use_product").distinct()
+    store_terms = pairs.select(*STORE, "term").distinct()
     best = cheapest_per_store_term(store_terms, docs)
     lines = pairs.join(best, [*STORE, "term"], "left").withColumn(
         "line_total", F.when(F.col("doc_id").isNotNull(), line_total(F.col("unit_price"), F.col("quantity")))

@@ -35,8 +35,12 @@ def parse_items(items: DataFrame) -> DataFrame:
     """
     quantity, text = item_quantity("item_text")
     staged = items.select("request_id", "item_pos", "item_text", quantity.alias("quantity"), text.alias("text"))
-    staged = staged.withColumn("term", item_term("text"))
-    staged = staged.withColumn("tokens", term_tokens("term")).withColumn("stems", token_stems("tokens"))
+    return with_term_rules(staged.withColumn("term", item_term("text")))
+
+
+def with_term_rules(df: DataFrame) -> DataFrame:
+    """Tokens, stems, searched field and exclusions; all are functions of the term."""
+    staged = df.withColumn("tokens", term_tokens("term")).withColumn("stems", token_stems("tokens"))
     return staged.withColumn("use_product", uses_product_field("tokens")).withColumn(
         "exclusions", exclusion_phrases("tokens", "term")
     )
@@ -44,7 +48,10 @@ def parse_items(items: DataFrame) -> DataFrame:
 
 def text_matches(text: Column, stems: Column, exclusions: Column) -> Column:
     """The match test of the module docstring; a null text never matches."""
-    all_found = F.forall(stems, lambda s: F.instr(text, s) > 0)
+    # A code-generated test of the first stem rejects most candidates before
+    # the lambda expressions, which Spark evaluates without code generation.
+    first_found = F.instr(text, F.element_at(stems, 1)) > 0
+    all_found = first_found & F.forall(stems, lambda s: F.instr(text, s) > 0)
     m = F.array_min(F.transform(stems, lambda s: last_position(text, s)))
     excluded = F.exists(exclusions, lambda e: last_position(text, e) >= m)
     return F.coalesce(text.isNotNull() & all_found & ~excluded, F.lit(False))
@@ -55,20 +62,24 @@ def priced_documents(docs: DataFrame) -> DataFrame:
     keyed = with_store_key(docs)
     price = F.col("precio")
     return keyed.where(price.isNotNull() & ~F.isnan(price) & (price > 0)).select(
-        *STORE, "doc_id", "producto", "nombre_simplificado", "precio"
+        *STORE, "doc_id", "producto", "nombre_simplificado", "precio",
+        F.lower("producto").alias("_product_text"),
+        F.lower("nombre_simplificado").alias("_name_text"),
     )
 
 
 def cheapest_per_store_term(store_terms: DataFrame, docs: DataFrame) -> DataFrame:
     """The cheapest matching document for each distinct (store, term).
 
-    ``store_terms`` holds ``store_lon, store_lat, term, stems, exclusions,
-    use_product``. Ties on price go to ``producto``, then
+    ``store_terms`` holds distinct ``store_lon, store_lat, term``; the
+    match rules are derived from the term after deduplication, so the
+    shuffle carries plain keys rather than arrays. Ties on price go to ``producto``, then
     ``nombre_simplificado``, then ``doc_id``. ``min_by`` reduces each group
     map-side before the shuffle.
     """
-    candidates = store_terms.join(priced_documents(docs), STORE)
-    text = F.lower(F.when(F.col("use_product"), F.col("producto")).otherwise(F.col("nombre_simplificado")))
+    candidates = with_term_rules(store_terms).join(priced_documents(docs), STORE)
+    # Texts are lower-cased once per document, before the join multiplies them.
+    text = F.when(F.col("use_product"), F.col("_product_text")).otherwise(F.col("_name_text"))
     hits = candidates.where(text_matches(text, F.col("stems"), F.col("exclusions")))
     best = hits.groupBy(*STORE, "term").agg(
         F.min_by(

@@ -55,25 +55,33 @@ def read_cart_requests(cart_requests: DataFrame) -> DataFrame:
     carry ``reason``: ``malformed_json``, ``missing_field`` or ``bad_type``,
     the first that applies.
     """
-    once = cart_requests.dropDuplicates(["request_id"])
+    # Parse each body once; the projections below read typed parts of the
+    # parsed value instead of parsing the text again for every column.
     v, is_object = is_json_object(F.col("body"))
-    loc = F.variant_get(v, "$.ubicacion_usuario", "variant")
+    parsed = cart_requests.select("request_id", "received_at", v.alias("v"), is_object.alias("is_object"))
+    parts = parsed.select(
+        "request_id", "received_at", "is_object",
+        F.variant_get(F.col("v"), "$.ubicacion_usuario", "variant").alias("loc"),
+        F.variant_get(F.col("v"), "$.ubicacion_usuario.latitud", "variant").alias("lat_v"),
+        F.variant_get(F.col("v"), "$.ubicacion_usuario.longitud", "variant").alias("lon_v"),
+        F.variant_get(F.col("v"), "$.productos", "variant").alias("items_v"),
+    )
+    loc, lat_v, lon_v, items_v = F.col("loc"), F.col("lat_v"), F.col("lon_v"), F.col("items_v")
     loc_is_object = F.coalesce(F.schema_of_variant(loc).startswith("OBJECT"), F.lit(False))
-    lat_v = F.variant_get(loc, "$.latitud", "variant")
-    lon_v = F.variant_get(loc, "$.longitud", "variant")
-    items_v = F.variant_get(v, "$.productos", "variant")
     lat_ok, lat = _coordinate(lat_v)
     lon_ok, lon = _coordinate(lon_v)
     items_ok, items = string_array_of(items_v)
     missing = loc.isNull() | items_v.isNull() | (loc_is_object & (lat_v.isNull() | lon_v.isNull()))
     reason = (
-        F.when(~is_object, F.lit("malformed_json"))
+        F.when(~F.col("is_object"), F.lit("malformed_json"))
         .when(missing, F.lit("missing_field"))
         .when(~(loc_is_object & lat_ok & lon_ok & items_ok), F.lit("bad_type"))
     )
-    decoded = once.select("request_id", "received_at", reason.alias("reason"), lat.alias("_lat"), lon.alias("_lon"), items.alias("_items"))
+    decoded = parts.select(
+        "request_id", "received_at", reason.alias("reason"), lat.alias("_lat"), lon.alias("_lon"), items.alias("_items")
+    )
     valid = F.col("reason").isNull()
-    return decoded.select(
+    shaped = decoded.select(
         "request_id",
         "received_at",
         valid.alias("valid"),
@@ -82,6 +90,10 @@ def read_cart_requests(cart_requests: DataFrame) -> DataFrame:
         F.when(valid, F.col("_items")).alias("items"),
         "reason",
     )
+    # Retried requests repeat the whole row; keeping one per id after decoding
+    # also materializes the decoded columns, so later filters on them read
+    # plain values instead of re-inlining the JSON extraction.
+    return shaped.dropDuplicates(["request_id"])
 
 
 def valid_requests(decoded: DataFrame) -> DataFrame:
