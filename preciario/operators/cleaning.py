@@ -164,7 +164,16 @@ def shape_clean_rows(survivors: DataFrame, repairs=rules.TEXT_REPAIRS) -> DataFr
         to_number("latitude").alias("lat"),
         to_number("longitude").alias("lon"),
     )
-    return staged.withColumn("search_name", search_name_from_clean("product", "presentation", "brand", repairs=repairs))
+    return staged
+
+
+def with_search_name(rows: DataFrame, repairs=rules.TEXT_REPAIRS) -> DataFrame:
+    """Adds the search name, a function of the repaired product, presentation and brand.
+
+    It is the costliest text expression, so it runs after deduplication, on
+    the rows that are kept.
+    """
+    return rows.withColumn("search_name", search_name_from_clean("product", "presentation", "brand", repairs=repairs))
 
 
 def _latest_key() -> F.Column:
@@ -187,14 +196,19 @@ def keep_latest_per_file(shaped: DataFrame) -> DataFrame:
     return winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
-def clean_price_rows(rows: DataFrame, chain_aliases: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
+def clean_price_rows(
+    rows: DataFrame, chain_aliases: DataFrame, tagged: DataFrame | None = None, named: bool = True
+) -> DataFrame:
     """Catalog rows of ``load_survey_rows`` output, in the order of the module docstring.
 
-    Returns the cleaned rows with ``source_file`` kept for bookkeeping.
+    Returns the cleaned rows with ``source_file`` kept for bookkeeping;
+    ``named=False`` leaves out the search name for callers that reduce the
+    rows further before naming them.
     """
     tagged = tagged if tagged is not None else tag_lines(rows, chain_aliases)
     survivors = tagged.where(F.col("reason").isNull())
-    return keep_latest_per_file(shape_clean_rows(survivors))
+    kept = keep_latest_per_file(shape_clean_rows(survivors))
+    return with_search_name(kept) if named else kept
 
 
 def _winner_key() -> F.Column:
@@ -213,7 +227,8 @@ def reduce_to_store_product(clean: DataFrame) -> DataFrame:
     keys = ["lat", "lon", "product"]
     payload = [c for c in clean.columns if c not in keys]
     reduced = clean.groupBy(*keys).agg(F.max_by(F.struct(*payload), _winner_key()).alias("_w"))
-    return reduced.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
+    out = reduced.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
+    return out if "search_name" in out.columns else with_search_name(out)
 
 
 def as_catalog_documents(reduced: DataFrame) -> DataFrame:

@@ -187,9 +187,9 @@ def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.tag_lines(load_survey_rows(spark, tables_dir), _aliases(spark, tables_dir))
 
 
-def _clean(spark: SparkSession, tables_dir: str, tagged: DataFrame | None = None) -> DataFrame:
+def _clean(spark: SparkSession, tables_dir: str, tagged: DataFrame | None = None, named: bool = True) -> DataFrame:
     tagged = tagged if tagged is not None else _tagged(spark, tables_dir)
-    return cleaning.clean_price_rows(None, None, tagged=tagged)
+    return cleaning.clean_price_rows(None, None, tagged=tagged, named=named)
 
 
 def clean_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +199,7 @@ def clean_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_catalog_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog rebuilt from every survey file (rows; publishing is separate)."""
-    reduced = cleaning.reduce_to_store_product(_clean(spark, tables_dir))
+    reduced = cleaning.reduce_to_store_product(_clean(spark, tables_dir, named=False))
     return cleaning.as_catalog_documents(reduced)
 
 
@@ -211,7 +211,7 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         surveys.load_survey_rows(read_table(spark, tables_dir, PRICE_ROWS), headers, check=False),
         _aliases(spark, tables_dir),
     )
-    return cleaning.cleaning_funnel(accepted, tagged, _clean(spark, tables_dir, tagged))
+    return cleaning.cleaning_funnel(accepted, tagged, _clean(spark, tables_dir, tagged, named=False))
 
 
 def quarantine_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def quarantine_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the cleaned volume deduplication removes."""
     tagged = _tagged(spark, tables_dir)
-    clean = _clean(spark, tables_dir, tagged)
+    clean = _clean(spark, tables_dir, tagged, named=False)
     catalog = cleaning.reduce_to_store_product(clean)
     return cleaning.dedup_savings(tagged, clean, catalog)
 

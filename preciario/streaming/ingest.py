@@ -44,7 +44,7 @@ def apply_file(
         lines = read_table(spark, tables_dir, PRICE_ROWS).where(F.col("source_file") == source_file)
         rows = surveys.load_survey_rows(lines, header, check=False)
         tagged = cleaning.tag_lines(rows, read_table(spark, tables_dir, CHAIN_ALIASES))
-        clean = cleaning.clean_price_rows(rows, None, tagged=tagged)
+        clean = cleaning.clean_price_rows(rows, None, tagged=tagged, named=False)
         funnel = cleaning.cleaning_funnel(header.where("accepted").select("source_file", "file_seq"), tagged, clean)
         funnel.write.mode("append").parquet(f"{root}/funnel")
         batch = cleaning.as_catalog_documents(cleaning.reduce_to_store_product(clean))
