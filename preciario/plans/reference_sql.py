@@ -566,6 +566,69 @@ WITH p AS (
 SELECT reply_id, CAST(g - 1 AS INTEGER) AS pos, l[g] AS item_text FROM n
 """
 
+SAMPLE_PER_TERM_SQL = """
+SELECT term, rank, doc_id, producto, nombre_simplificado FROM (
+  SELECT t.term, t.n, d.doc_id, d.producto, d.nombre_simplificado,
+    CAST(row_number() OVER (PARTITION BY t.term ORDER BY d.doc_id) AS INTEGER) AS rank
+  FROM catalog_docs d,
+    (VALUES ('crema', 10, false), ('sal', 10, true), ('panela', 3, false), ('manchego', 5, false), ('oaxaca', 3, false)) t(term, n, whole)
+  WHERE CASE WHEN t.whole
+    THEN regexp_matches(lower(d.nombre_simplificado), '(?s)(^|[^\\pL\\pN_])' || t.term || '([^\\pL\\pN_]|$)')
+    ELSE instr(lower(d.nombre_simplificado), t.term) > 0 END
+) WHERE rank <= n
+"""
+
+SEARCH_MULTI_FIELD_SQL = """
+SELECT search_id, doc_id, precio,
+  CAST(row_number() OVER (PARTITION BY search_id ORDER BY precio ASC NULLS LAST, doc_id) AS INTEGER) AS price_rank
+FROM (
+  SELECT CAST(s.id AS INTEGER) AS search_id, d.doc_id, d.precio
+  FROM catalog_docs d,
+    (VALUES (1, 'pan', 'pan', NULL), (2, 'atun', NULL, 'fresnos 1200'), (3, 'arroz', NULL, 'fresnos 1200'),
+            (4, 'huevo', NULL, 'fresnos 1200')) s(id, name, cat, addr)
+  WHERE coalesce(instr(lower(d.nombre_simplificado), s.name) > 0, false)
+    AND (s.cat IS NULL OR coalesce(instr(lower(d.categoria), s.cat) > 0, false))
+    AND (s.addr IS NULL OR coalesce(instr(lower(d.direccion), s.addr) > 0, false))
+)
+"""
+
+DISTINCT_PRODUCT_VARIANTS_SQL = f"""
+SELECT w.word,
+  concat_ws(' ', lower(coalesce(producto, '')), lower(coalesce(marca, '')), lower(coalesce(presentacion, ''))) AS variant,
+  count(*) AS documents,
+  count(DISTINCT CASE WHEN {_VALID_POINT} THEN [location.coordinates[1], location.coordinates[2]] END) AS stores
+FROM catalog_docs d, (VALUES ('queso'), ('leche'), ('atun')) w(word)
+WHERE coalesce(instr(lower(d.nombre_simplificado), w.word) > 0, false)
+GROUP BY 1, 2
+"""
+
+AUDIT_PRICES_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE precio IS NOT NULL AND NOT isnan(precio) AND precio < 1) AS below_1,
+    count(*) FILTER (WHERE precio IS NOT NULL AND NOT isnan(precio) AND precio > 5000) AS above_5000
+  FROM catalog_docs
+), h AS (
+  SELECT coalesce(list(struct_pack(doc_id := doc_id, nombre_simplificado := nombre_simplificado, precio := precio) ORDER BY doc_id),
+    []) AS high_samples
+  FROM (SELECT * FROM catalog_docs WHERE precio IS NOT NULL AND NOT isnan(precio) AND precio > 5000 ORDER BY doc_id LIMIT 5)
+)
+SELECT below_1, above_5000, high_samples FROM c, h
+"""
+
+CATALOG_AUDIT_SQL = f"""
+SELECT count(*) AS documents,
+  (SELECT count(*) FROM ({STORE_DIRECTORY_SQL})) AS stores,
+  count(*) FILTER (WHERE nombre_simplificado = '') AS empty_search_name,
+  count(*) FILTER (WHERE producto = '') AS empty_product,
+  count(*) FILTER (WHERE location IS NULL) AS no_location,
+  count(*) FILTER (WHERE nombre_simplificado IS NOT NULL AND length(nombre_simplificado) <= 4) AS short_names,
+  count(*) FILTER (WHERE coalesce(regexp_matches(nombre_simplificado, '{_ODD}'), false)) AS odd_names,
+  count(*) FILTER (WHERE precio IS NOT NULL AND NOT isnan(precio) AND precio < 1) AS below_1,
+  count(*) FILTER (WHERE precio IS NOT NULL AND NOT isnan(precio) AND precio > 5000) AS above_5000,
+  (SELECT count(*) FROM ({VALIDATE_CATALOG_SQL}) WHERE NOT valid) AS invalid
+FROM catalog_docs
+"""
+
 REFERENCE_SQL = {
     "read_cart_requests": READ_CART_REQUESTS_SQL,
     "request_items": REQUEST_ITEMS_SQL,
@@ -601,4 +664,9 @@ REFERENCE_SQL = {
     "store_product_list": STORE_PRODUCT_LIST_SQL,
     "store_inventory": STORE_INVENTORY_SQL,
     "explode_list_text": EXPLODE_LIST_TEXT_SQL,
+    "sample_per_term": SAMPLE_PER_TERM_SQL,
+    "search_multi_field": SEARCH_MULTI_FIELD_SQL,
+    "distinct_product_variants": DISTINCT_PRODUCT_VARIANTS_SQL,
+    "audit_prices": AUDIT_PRICES_SQL,
+    "catalog_audit": CATALOG_AUDIT_SQL,
 }
