@@ -1,0 +1,32 @@
+"""Connected components of large graphs, with joins and aggregates only."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from preciario.llm.rows import settle
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, its component's smallest node, for every node of the links ``a``, ``b``.
+
+    Each round first hangs every node's larger neighbours on the smallest node
+    it knows, then its smaller ones (large-star and small-star steps). The
+    number of rounds grows with the logarithm of a component's length, and no
+    step gathers a node's neighbours in one place.
+    """
+    links = settle(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    before = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
+        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = hung.groupBy("a").agg(F.min("b").alias("least"))
+        small = hung.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
+        links = settle(small.select("x.a", "x.b").where("a <> b").distinct())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            roots = links.select(F.col("b").alias("node")).distinct()
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
+        before = state
