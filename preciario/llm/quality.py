@@ -51,7 +51,7 @@ class Model(NamedTuple):
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """How likely each text is a good one, from 0 to 1."""
-        return 1 / (1 + np.exp(-(self.design(describe(texts)) @ self.weights)))
+        return sigmoid(self.design(describe(texts)) @ self.weights)
 
 
 def spread(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
@@ -60,19 +60,26 @@ def spread(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.hstack([np.ones((len(features), 1)), *columns])
 
 
-def minimise(good: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 600, rate: float = 0.05) -> np.ndarray:
-    """Weights of least non-negative risk; without a prior, those that tell labelled from unlabelled."""
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-values))
+
+
+def minimise(good: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 400, rate: float = 0.05) -> np.ndarray:
+    """Weights of least non-negative risk; without a prior, those that best tell labelled from unlabelled texts.
+
+    The risk counts a text by its chance of being called wrongly (sigmoid
+    loss), so a few extreme texts can't outweigh all others.
+    """
     weights, mean, square = np.zeros(good.shape[1]), 0.0, 0.0
     for step in range(1, steps + 1):
-        p, u = 1 / (1 + np.exp(-(good @ weights))), 1 / (1 + np.exp(-(unlabelled @ weights)))
-        as_good, as_bad = -good.T @ (1 - p) / len(good), unlabelled.T @ u / len(unlabelled)
+        p, u = sigmoid(good @ weights), sigmoid(unlabelled @ weights)
         if prior is None:
-            slope = as_good + as_bad
+            slope = unlabelled.T @ u / len(unlabelled) - good.T @ (1 - p) / len(good)
         else:
-            good_as_bad = good.T @ p / len(good)
-            bad_risk = -np.log(1 - u + 1e-12).mean() + prior * np.log(1 - p + 1e-12).mean()
-            slope = prior * as_good + as_bad - prior * good_as_bad if bad_risk >= 0 else prior * good_as_bad - as_bad
-        slope = slope + 1e-3 * weights
+            good_slope = prior * good.T @ (p * (1 - p)) / len(good)
+            bad_slope = unlabelled.T @ (u * (1 - u)) / len(unlabelled) - good_slope
+            slope = bad_slope - good_slope if u.mean() >= prior * p.mean() else -bad_slope
+        slope = slope + 1e-4 * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
