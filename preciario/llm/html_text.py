@@ -22,7 +22,10 @@ from preciario.llm.rows import map_column
 
 FRAME, CONTENT, ASIDE = range(3)
 KINDS = {"content": CONTENT, "aside": ASIDE}
-SMOOTHING = 0.02
+SMOOTHING = 0.002
+# Features less telling than this, such as being a paragraph, don't decide between content and what is aside:
+# a page has many of them, and together they would outweigh one clear sign.
+TELLING = 8
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
@@ -64,8 +67,9 @@ def parse(source: str) -> Page:
 
     def say(text: str) -> None:
         line.append(text)
-        own[stack[-1]] += len(text)
-        linked[stack[-1]] += len(text) * (links > 0)
+        length = len(text.strip())
+        own[stack[-1]] += length
+        linked[stack[-1]] += length * (links > 0)
 
     while found := TOKEN.search(source, at):
         say(source[at : found.start()])
@@ -124,8 +128,15 @@ def train(pages: list[str]) -> Potentials:
             for feature in page.features[node]:
                 seen[feature][known[node]] += 1
     every = range(3)
+
+    def factors(counts: Counter) -> tuple[float, ...]:
+        frame, content, aside = ((counts[k] + SMOOTHING) / (kinds[k] + 1) for k in every)
+        if 1 / TELLING < content / aside < TELLING:
+            content = aside = (content * aside) ** 0.5
+        return frame, content, aside
+
     return Potentials(
-        {f: tuple((n[k] + SMOOTHING) / (kinds[k] + 1) for k in every) for f, n in seen.items()},
+        {feature: factors(counts) for feature, counts in seen.items()},
         [[(pairs[a, k] + SMOOTHING) / (sum(pairs[a, x] for x in every) + 1) for k in every] for a in every],
     )
 

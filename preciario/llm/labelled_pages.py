@@ -12,6 +12,14 @@ from itertools import cycle
 PROSE = "<p>Here a longer paragraph tells, in full sentences, what happened and why it matters to readers.</p>"
 SHORT = "<p>One more line.</p>"
 LINKS = '<ul><li><a href="/a">First</a></li><li><a href="/b">Second place</a></li></ul>'
+# What an article may hold besides paragraphs; the names of these elements say nothing about their part.
+VARIETY = (
+    "<h2>A part</h2><blockquote><p>One more line.</p></blockquote><div><p>And another one, which is a little longer than that.</p></div>"
+    "<ul><li>A first point of the list.</li><li>Another</li><li>Three</li></ul><ol><li>One</li><li>Two</li></ol>"
+    '<ul><li><a href="/c">Source</a></li><li><a href="/d">Second source</a></li></ul>'
+    "<table><tr><th>No.</th><th>Name</th></tr><tr><td>12</td><td>Cell</td></tr></table><h3>Smaller part</h3>"
+    "<figure><figcaption>What one sees</figcaption></figure><dl><dt>Term</dt><dd>Meaning</dd></dl><pre>1 2 3</pre>"
+)
 FORM = '<form part="aside"><label>Name</label><input><select><option>One</option></select><button>Send</button></form>'
 
 # Elements around an article, by tag and by the words in their class or id.
@@ -31,16 +39,17 @@ CONTENT_NAMES = "article content main entry post story text body page document p
 def labelled_pages() -> list[str]:
     """One page for each name and tag of what surrounds an article, in turn before, behind and inside it."""
     pages, tags, names = [], cycle(CONTENT_TAGS), cycle(CONTENT_NAMES)
-    inner = cycle([PROSE + LINKS, PROSE, SHORT, LINKS, "Some words of its own. " + SHORT, "<div><h3>Title</h3>" + PROSE * 2 + "</div>"])
+    inner = cycle([VARIETY, PROSE + LINKS, PROSE, SHORT, LINKS, "Some words of its own. " + SHORT, "<div><h3>Title</h3>" + PROSE * 2 + "</div>"])
     asides = [f'<{tag} part="aside">{next(inner)}</{tag}>' for tag in ASIDE_TAGS * 4]
     asides += [f'<{tag} class="{name}" part="aside">{next(inner)}</{tag}>' for name in ASIDE_NAMES for tag in ("div", "section")]
     for i, aside in enumerate(asides):
         tag, name = next(tags), next(names)
         named = f' class="{name}"' if tag in ("div", "section") or i % 3 == 0 else ""
         title = "<header><h1>The title</h1></header>" if i % 9 == 0 else "<h1>The title</h1>"
-        within = aside if i % 3 == 2 else ""
-        quote = ["<blockquote>" + SHORT + "</blockquote>", "<ul><li>A first point of the list.</li><li>Another</li></ul>", "<h2>A part</h2>", "<div>" + PROSE + "</div>", "<table><tr><td>12</td><td>Cell</td></tr></table>"][i % 5]
-        article = f'<{tag}{named} part="content">{title}{PROSE * (1 + i % 3)}{quote}{SHORT}{within}{PROSE}</{tag}>'
+        within = (aside if i % 3 == 2 else "") + (FORM if i % 5 == 0 else "") + ('<div class="ad" part="aside">Buy this.</div>' if i % 2 else "")
+        article = f'<{tag}{named} part="content">{title}{PROSE * (1 + i % 3)}{VARIETY}{SHORT}{within}{PROSE}</{tag}>'
+        if i % 4 == 1:  # an article without an element of its own
+            article = ("<h1>The title</h1>" + PROSE * 8).replace("<p>", '<p part="content">').replace("<h1>", '<h1 part="content">') + aside
         usual = f'<nav part="aside">{LINKS}</nav>', f'<footer part="aside">{SHORT}</footer>'
         if i % 3:
             usual = f'<header part="aside"><h1>Name of the site</h1>{next(inner)}{usual[0]}</header>', usual[1]

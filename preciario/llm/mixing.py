@@ -77,8 +77,13 @@ def chosen() -> Column:
     return F.exists("passes", lambda p: (F.col("size") <= p["room"]) & (F.col("rank") <= p["last"]))
 
 
+def beside(plan: DataFrame) -> DataFrame:
+    """A table with a row per source, sent to all tasks if it is small, so that no source's rows are gathered for the join."""
+    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+
+
 def with_rank(sized: DataFrame, plan: DataFrame, most: float) -> DataFrame:
-    return sized.join(plan, "key").withColumn("copies", expected_copies(most)).withColumn("rank", rank())
+    return sized.join(beside(plan), "key").withColumn("copies", expected_copies(most)).withColumn("rank", rank())
 
 
 def next_pass(sized: DataFrame, plan: DataFrame, most: float) -> DataFrame:
@@ -121,12 +126,12 @@ def sizes(docs: DataFrame, preference: str | None, seed: int) -> DataFrame:
 def plan_mix(sized: DataFrame, weights: list[float], total_share: float, most: float) -> DataFrame:
     """What decides for each document: a row per source, with its target and passes."""
     targets = settle(source_targets(sized, weights, total_share, most))
-    certain = sized.join(targets, "key").groupBy("key").agg(F.sum(F.floor(expected_copies(most)) * F.col("size")).alias("certain"))
+    certain = sized.join(beside(targets), "key").groupBy("key").agg(F.sum(F.floor(expected_copies(most)) * F.col("size")).alias("certain"))
     nothing = F.array().cast("array<struct<room:double,last:double>>")
     plan = targets.join(certain, "key").withColumn("passes", nothing).withColumn("room", F.col("target") - F.col("certain")).drop("certain")
     for _ in range(PASSES):
         plan = settle(next_pass(sized, plan, most))
-    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+    return plan
 
 
 def mix(docs: DataFrame, weights: list[float], total_share: float, most: float = 2.0, preference: str | None = None, seed: int = 0) -> DataFrame:

@@ -50,7 +50,7 @@ def build_trie(rules: list[Rule]) -> dict:
         node = node.setdefault("/", {})
         for part in segments(rule.path):
             node = node.setdefault(part, {})
-        if node.get(None, rule).verdict != "block":
+        if rule.verdict == "block" or None not in node:
             node[None] = rule
     return trie
 
