@@ -49,7 +49,7 @@ def labelled_pages() -> list[str]:
         within = (aside if i % 3 == 2 else "") + (FORM if i % 5 == 0 else "") + ('<div class="ad" part="aside">Buy this.</div>' if i % 2 else "")
         article = f'<{tag}{named} part="content">{title}{PROSE * (1 + i % 3)}{VARIETY}{SHORT}{within}{PROSE}</{tag}>'
         if i % 4 == 1:  # an article without an element of its own
-            article = ("<h1>The title</h1>" + PROSE * 8).replace("<p>", '<p part="content">').replace("<h1>", '<h1 part="content">') + aside
+            article = ("<h1>The title</h1>" + PROSE * 12).replace("<p>", '<p part="content">').replace("<h1>", '<h1 part="content">') + aside
         usual = f'<nav part="aside">{LINKS}</nav>', f'<footer part="aside">{SHORT}</footer>'
         if i % 3:
             usual = f'<header part="aside"><h1>Name of the site</h1>{next(inner)}{usual[0]}</header>', usual[1]
