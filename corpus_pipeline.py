@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from preciario.llm import mixing, packing, quality, rules, simhash
 from preciario.llm import queries as settings
-from preciario.llm.rows import shared_folder
+from preciario.session import shared_dir
 from preciario.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")

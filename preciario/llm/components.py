@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preciario.llm.rows import settle
+from preciario.session import settle
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from preciario.llm.rows import settle
+from preciario.session import settle
 
 # Words as everywhere in this package: what stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"

@@ -23,8 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preciario.llm.rows import map_column, settle
+from preciario.llm.rows import map_column
 from preciario.llm.word_tokens import word_tokens
+from preciario.session import settle
 
 TASK_PIECES = 20_000
 ISLANDS, ISLANDERS, GENERATIONS, MIGRATION = 3, 4, 24, 6

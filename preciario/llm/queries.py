@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.llm import html_text, mixing, packing, quality, rules, simhash, token_counts, token_files, urls, winnowing
-from preciario.llm.rows import map_column, shared_folder
+from preciario.llm.rows import map_column
+from preciario.session import shared_dir
 from preciario.sources.tables import read_table
 
 # Sources, in the order of their names, weigh this much in turn; the mix is half as large again as the corpus.
@@ -83,7 +84,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token files into a new shared folder, and check each document's ids as read back."""
-    folder = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer("word_bpe_49k.json"), FILE_END)
     stored = token_files.read_token_files(spark, folder)
     return map_column(stored, "ids", "n_tokens long, ids_crc32 long", lambda ids: [[len(x) // 4 for x in ids], [zlib.crc32(x) for x in ids]], ["doc_id", "start"])

@@ -1,12 +1,11 @@
-"""Helpers shared by the corpus operators: text columns through Python tasks, and cut lineage."""
+"""Helpers of the corpus operators that take text columns through Python tasks."""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -14,27 +13,6 @@ from pyspark.sql.types import StructType
 SLICE_ROWS = 2_000
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as ``spark.checkpoint.dir`` names it.
-
-    A local session without the setting gets a folder of its own; on a cluster
-    the setting is required, because executors can't see each other's disks.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="corpus-"))
-    return (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()).rstrip("/")
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared folder, so that later steps start from there."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def map_column(
     df: DataFrame,
     column: str,

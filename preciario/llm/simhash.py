@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from preciario.llm.components import components
-from preciario.llm.rows import map_column, settle
+from preciario.llm.rows import map_column
+from preciario.session import settle
 
 SEED = 42
 MAX_BITS = 3
