@@ -102,8 +102,9 @@ def to_number(c) -> Column:
 
 
 def parse_date(c, formats=rules.DATE_FORMATS) -> Column:
-    """The first format that reads the whole text, else null."""
-    return F.coalesce(*[F.try_to_timestamp(_col(c), F.lit(fmt)) for fmt in formats])
+    """The first format that reads the whole text, as a time in UTC whatever the session's zone, else null."""
+    local = F.coalesce(*[F.try_to_timestamp(_col(c), F.lit(fmt)) for fmt in formats])
+    return F.from_utc_timestamp(local, F.current_timezone())
 
 
 def capitalize_first(c) -> Column:
@@ -120,9 +121,3 @@ def last_position(text, pattern) -> Column:
     text, pattern = _col(text), _col(pattern)
     hit = F.instr(F.reverse(text), F.reverse(pattern))
     return F.when(hit > 0, F.length(text) - F.length(pattern) - (hit - 1)).otherwise(F.lit(-1))
-
-
-def last_position_expr(text: str, pattern: str) -> str:
-    """SQL text of ``last_position`` for use inside higher-order lambdas."""
-    hit = f"instr(reverse({text}), reverse({pattern}))"
-    return f"(CASE WHEN {hit} > 0 THEN length({text}) - length({pattern}) - ({hit} - 1) ELSE -1 END)"

@@ -57,12 +57,13 @@ class BasketPlan:
     best: DataFrame
     lines: DataFrame
     quotes: DataFrame
+    unpriceable: DataFrame
 
 
 def line_total(unit_price: Column, quantity: Column) -> Column:
-    """Price to 4 places times quantity to 6 places, rounded half up to cents."""
-    exact = unit_price.cast("decimal(18,4)") * quantity.cast("decimal(18,6)")
-    return F.round(exact, 2).cast(MONEY)
+    """Price to 4 places times quantity to 6 places, rounded half up to cents; null if that is too large an amount."""
+    exact = unit_price.try_cast("decimal(14,4)") * quantity.try_cast("decimal(23,6)")
+    return F.round(exact, 2).try_cast(MONEY)
 
 
 def fuel_cost(distance_m: Column, settings: BasketSettings) -> Column:
@@ -101,20 +102,27 @@ def plan_baskets(
         F.count_if(matched).cast("int").alias("n_found"),
         F.count_if(~matched).cast("int").alias("n_missing"),
         F.sum("line_total").alias("_subtotal"),
+        F.bool_or(matched & F.col("line_total").isNull()).alias("_too_large"),
         F.array_sort(F.collect_list(F.when(~matched, F.struct("item_pos", "item_text")))).alias("_missing"),
     )
     costed = per_store.where(F.col("n_found") > 0).select(
         "request_id", *STORE, "chain", "address", "distance_m", "n_found", "n_missing",
         F.transform("_missing", lambda x: x["item_text"]).alias("missing"),
         (F.col("n_missing") == 0).alias("complete"),
-        F.col("_subtotal").cast(MONEY).alias("subtotal"),
+        F.when(~F.col("_too_large"), F.col("_subtotal").try_cast(MONEY)).alias("subtotal"),
         fuel_cost(F.col("distance_m"), settings).alias("fuel_cost"),
-    ).withColumn("trip_total", (F.col("subtotal") + F.col("fuel_cost")).cast(MONEY))
+    ).withColumn("trip_total", (F.col("subtotal") + F.col("fuel_cost")).try_cast(MONEY))
+    # A barcode or phone number read as a quantity gives amounts beyond any
+    # price list. Such a request is set aside whole; all others are quoted.
+    too_large = F.max(F.col("trip_total").isNull()).over(Window.partitionBy("request_id"))
+    judged = costed.withColumn("_too_large", too_large)
+    unpriceable = judged.where("_too_large").select("request_id", F.lit("amount_too_large").alias("reason")).distinct()
+    costed = judged.where(~F.col("_too_large")).drop("_too_large")
     w = Window.partitionBy("request_id").orderBy("trip_total", "distance_m", *STORE)
     quotes = costed.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
         "distance_km", F.round(F.col("distance_m") / 1000.0, 2)
     )
-    return BasketPlan(stores, within, near, parsed, pairs, best, lines, quotes)
+    return BasketPlan(stores, within, near, parsed, pairs, best, lines, quotes, unpriceable)
 
 
 def quotes_table(plan: BasketPlan) -> DataFrame:

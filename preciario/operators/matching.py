@@ -68,24 +68,56 @@ def priced_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def _grams(text: Column) -> Column:
+    """Every distinct run of up to three characters in ``text``, the empty one included."""
+    runs = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
+        lambda i: F.transform(F.array(F.lit(1), F.lit(2), F.lit(3)), lambda n: text.substr(i, n)),
+    )
+    return F.array_distinct(F.concat(F.array(F.lit("")), F.flatten(runs)))
+
+
+def matching_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """``term``, ``use_product``, ``text`` for every term and distinct text that match.
+
+    A text that matches holds the term's longest stem, so it shares the stem's
+    first three characters. Candidates come from an equi-join on those; each
+    term and text are compared once, however many stores and shoppers have them.
+    """
+    ruled = with_term_rules(terms)
+    longest = F.array_max(F.transform("stems", lambda s: F.struct(F.length(s).alias("n"), s.alias("stem"))))
+    keyed = ruled.withColumn("gram", F.substring(longest["stem"], 1, 3))
+    candidates = keyed.join(texts.withColumn("gram", F.explode(_grams(F.col("text")))), ["use_product", "gram"])
+    return candidates.where(text_matches(F.col("text"), F.col("stems"), F.col("exclusions"))).select("term", "use_product", "text")
+
+
 def cheapest_per_store_term(store_terms: DataFrame, docs: DataFrame) -> DataFrame:
     """The cheapest matching document for each distinct (store, term).
 
-    ``store_terms`` holds distinct ``store_lon, store_lat, term``; the
-    match rules are derived from the term after deduplication, so the
-    shuffle carries plain keys rather than arrays. Ties on price go to ``producto``, then
-    ``nombre_simplificado``, then ``doc_id``. ``min_by`` reduces each group
-    map-side before the shuffle.
+    ``store_terms`` holds distinct ``store_lon, store_lat, term``. Ties on price
+    go to ``producto``, then ``nombre_simplificado``, then ``doc_id``. Each
+    store's documents are first reduced to the cheapest of each text; the
+    matching terms are then joined to the texts, not tested in every store.
     """
-    candidates = with_term_rules(store_terms).join(priced_documents(docs), STORE)
-    # Texts are lower-cased once per document, before the join multiplies them.
-    text = F.when(F.col("use_product"), F.col("_product_text")).otherwise(F.col("_name_text"))
-    hits = candidates.where(text_matches(text, F.col("stems"), F.col("exclusions")))
-    best = hits.groupBy(*STORE, "term").agg(
-        F.min_by(
-            F.struct("doc_id", "producto", "precio"),
-            F.struct("precio", "producto", "nombre_simplificado", "doc_id"),
-        ).alias("_best")
+    fields = F.array(
+        F.struct(F.lit(True).alias("use_product"), F.col("_product_text").alias("text")),
+        F.struct(F.lit(False).alias("use_product"), F.col("_name_text").alias("text")),
+    )
+    order = F.struct("precio", "producto", "nombre_simplificado", "doc_id")
+    offers = (
+        priced_documents(docs)
+        .select(*STORE, order.alias("_offer"), F.explode(fields).alias("_field"))
+        .select(*STORE, "_offer", "_field.*")
+        .where(F.col("text").isNotNull())
+        .groupBy(*STORE, "use_product", "text")
+        .agg(F.min("_offer").alias("_offer"))
+    )
+    hits = matching_texts(store_terms.select("term").distinct(), offers.select("use_product", "text").distinct())
+    best = (
+        offers.join(hits, ["use_product", "text"])
+        .groupBy(*STORE, "term")
+        .agg(F.min("_offer").alias("_best"))
+        .join(store_terms, [*STORE, "term"], "left_semi")
     )
     return best.select(
         *STORE, "term",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from preciario.session import settle
+
 
 def rank_by_unique_key(df: DataFrame, key: str, name: str, partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank of each row by a unique key.
@@ -12,13 +14,12 @@ def rank_by_unique_key(df: DataFrame, key: str, name: str, partitions: int | Non
     A global ``row_number()`` sorts everything in one task. Here the rows are
     range-partitioned on the key, numbered inside each partition, and each
     partition's offset comes from a table with one row per partition, small
-    enough to broadcast whatever the data size. An explicit partition count
-    keeps the adaptive planner from regrouping partitions between the two
-    uses of the same exchange.
+    enough to broadcast whatever the data size. The partitioned rows are stored
+    once: partitioning them again would sample other range bounds.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id())
+    ranged = settle(df.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(key)))
     sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
@@ -45,7 +46,7 @@ def rank_within_groups(df: DataFrame, group: str, order: list, name: str, partit
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group), *order).withColumn("_part", F.spark_partition_id())
+    ranged = settle(df.repartitionByRange(n, F.col(group), *order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order))
     )

@@ -63,9 +63,6 @@ SURVEY_COLUMN_NAMES = {
     "longitud": "longitude",
 }
 
-# Survey columns the catalog never keeps.
-NOISE_COLUMNS = ("catalogo", "nombre_comercial", "estado", "municipio", "giro")
-
 # Outlier fences lie this many interquartile ranges beyond the quartiles.
 OUTLIER_MULTIPLIER = 10.0
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime broadcast of
 # small sides, skew-join splitting, partition coalescing) and UTC timestamps.
@@ -26,14 +28,22 @@ def build_session(app_name: str = "preciario", master: str | None = None, conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
+    """The folder every executor can reach, as ``spark.checkpoint.dir`` names it.
 
-    Jobs that cut lineage or keep streaming progress write below it, so every
-    executor can reach what another wrote.
+    This is the configured folder itself, so what a job keeps there is found
+    again by a later session. A local session without the setting gets a folder
+    of its own; on a cluster the setting is required.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this session")
-    return found.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="preciario-"))
+    return (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()).rstrip("/")
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so that later steps start from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

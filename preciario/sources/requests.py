@@ -35,8 +35,11 @@ def is_json_object(text: Column) -> tuple[Column, Column]:
     """(parsed variant, True when the text is one complete JSON object)."""
     v = F.try_parse_json(text)
     trimmed = trim_unicode(text)
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & whole
+    # The parser stops after the first value. Inside an array and inside an
+    # object, only a text without anything behind that value can be read.
+    alone = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))).isNotNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"_":'), trimmed, F.lit("}"))).isNotNull()
+    ok = F.schema_of_variant(v).startswith("OBJECT") & trimmed.startswith("{") & alone
     return v, F.coalesce(ok, F.lit(False))
 
 

@@ -9,8 +9,7 @@ overwritten. Nothing is deleted; old versions stay for audit and rollback.
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +22,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write job committed."""
+def versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``root``; ``committed`` leaves out those whose write job didn't finish."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -34,20 +33,23 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return f"{root}/version={versions[-1]}" if versions else None
+    found = versions(spark, root)
+    return f"{root}/version={found[-1]}" if found else None
 
 
 def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of ``root`` and return its path."""
-    versions = committed_versions(df.sparkSession, root)
-    path = f"{root}/version={(versions[-1] + 1) if versions else 1}"
+    """Write ``df`` as the next version of ``root`` and return its path.
+
+    The number is above that of every folder there, so a version that a
+    crashed job left half-written is passed over.
+    """
+    path = f"{root}/version={max(versions(df.sparkSession, root, committed=False), default=0) + 1}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -57,18 +59,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def work_root(spark: SparkSession, job: str, key: str) -> str:
-    """A folder for a job's state under the session's shared checkpoint folder.
+def new_work_root(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, under the session's shared folder."""
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
-    Local sessions without a configured folder get a fresh private one; a
-    cluster session must name its shared folder.
-    """
-    try:
-        base = shared_dir(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        base = tempfile.mkdtemp(prefix="preciario-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = shared_dir(spark)
-    return os.path.join(base, job, key) if "://" not in base else f"{base}/{job}/{key}"
+
+def arriving_files(spark: SparkSession, path: str) -> DataFrame:
+    """A stream over a stored table, one file at a time: a folder of files, or a single file."""
+    fs, p = _fs(spark, path)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())

@@ -67,7 +67,6 @@ def load_survey_rows(
     price_rows: DataFrame,
     headers: DataFrame,
     check: bool = True,
-    keep_raw_names: bool = False,
 ) -> DataFrame:
     """Lines of accepted files under one set of names, with file and line order.
 
@@ -77,8 +76,8 @@ def load_survey_rows(
     left out.
     """
     accepted = require_accepted(headers) if check else headers.where("accepted").select("source_file", "file_seq")
-    lines = price_rows.dropDuplicates(["source_file", "line_no"]).join(accepted, "source_file")
-    renamed = [F.col(raw).alias(raw if keep_raw_names else new) for raw, new in rules.SURVEY_COLUMN_NAMES.items()]
+    lines = price_rows.join(accepted, "source_file").dropDuplicates(["source_file", "line_no"])
+    renamed = [F.col(raw).alias(new) for raw, new in rules.SURVEY_COLUMN_NAMES.items()]
     return lines.select(
         "source_file",
         "file_seq",

@@ -13,14 +13,12 @@ driver only handles file names; every step on the lines is a Spark job.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.operators import cleaning, merge
 from preciario.sources import snapshots, surveys
-from preciario.sources.tables import CATALOG_DOCS, CHAIN_ALIASES, PRICE_ROWS, SURVEY_FILES, read_table
+from preciario.sources.tables import CATALOG_DOCS, CHAIN_ALIASES, PRICE_ROWS, SURVEY_FILES, read_table, table_path
 
 
 def _applied_files(spark: SparkSession, ledger: str) -> set[str]:
@@ -79,13 +77,7 @@ def ingest_batch(tables_dir: str, root: str):
 
 
 def start_ingest_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True):
-    schema = read_table(spark, tables_dir, SURVEY_FILES).schema
-    source = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{SURVEY_FILES}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    source = snapshots.arriving_files(spark, table_path(tables_dir, SURVEY_FILES))
     writer = source.writeStream.foreachBatch(ingest_batch(tables_dir, root)).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 minutes")
     return writer.start()
@@ -93,8 +85,7 @@ def start_ingest_stream(spark: SparkSession, tables_dir: str, root: str, once: b
 
 def ingest_survey_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the survey stream over a folder of tables to the end; return the final catalog."""
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    root = snapshots.work_root(spark, "ingest_survey_stream", key)
+    root = snapshots.new_work_root(spark, "ingest_survey_stream")
     start_ingest_stream(spark, tables_dir, root).awaitTermination()
     latest = snapshots.latest_path(spark, f"{root}/catalog")
     catalog = spark.read.parquet(latest) if latest else read_table(spark, tables_dir, CATALOG_DOCS)

@@ -14,15 +14,13 @@ re-runs that batch and rewrites the same partitions with the same rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.operators import basket
 from preciario.sources import requests as request_src
 from preciario.sources import snapshots
-from preciario.sources.tables import CART_REQUESTS, CATALOG_DOCS, read_table
+from preciario.sources.tables import CART_REQUESTS, CATALOG_DOCS, read_table, table_path
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -48,6 +46,7 @@ def quote_batch(docs: DataFrame, root: str):
         _write_partition(request_src.rejected_requests(fresh), f"{root}/rejected", batch_id)
         valid = request_src.valid_requests(fresh)
         plan = basket.plan_baskets(valid, request_src.request_items(valid), docs)
+        _write_partition(plan.unpriceable, f"{root}/unpriceable", batch_id)
         _write_partition(basket.quotes_table(plan), f"{root}/quotes", batch_id)
 
     return run
@@ -55,13 +54,7 @@ def quote_batch(docs: DataFrame, root: str):
 
 def start_quote_stream(spark: SparkSession, requests_dir: str, docs: DataFrame, root: str, once: bool = True):
     """Start the streaming query; ``once`` processes what is available, then stops."""
-    schema = read_table(spark, requests_dir, CART_REQUESTS).schema
-    source = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{CART_REQUESTS}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(requests_dir)
-    )
+    source = snapshots.arriving_files(spark, table_path(requests_dir, CART_REQUESTS))
     writer = source.writeStream.foreachBatch(quote_batch(docs, root)).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -69,8 +62,7 @@ def start_quote_stream(spark: SparkSession, requests_dir: str, docs: DataFrame,
 
 def quote_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the request stream over a folder of tables to the end; return all quotes."""
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    root = snapshots.work_root(spark, "quote_requests_stream", key)
+    root = snapshots.new_work_root(spark, "quote_requests_stream")
     query = start_quote_stream(spark, tables_dir, read_table(spark, tables_dir, CATALOG_DOCS), root)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/quotes").drop("batch_id").select(*basket.QUOTE_COLUMNS)

@@ -76,3 +76,20 @@ def test_empty_response(quotes):
     assert answers[2]["complete"] == [] and answers[2]["incomplete"] == []
     assert answers[2]["detected_items"] == ["leche"]
     assert [s["rank"] for s in answers[1]["complete"]] == [2, 3]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_amounts_beyond_any_price_stop_no_other_request(spark, quotes, ansi):
+    requests, items, plan = quotes
+    docs = spark.createDataFrame(DOCS, SCHEMA)
+    # Made-up lists: one holds a barcode, one a phone number where a quantity belongs.
+    odd = [(3, 0, "7500000000017 leche"), (3, 1, "arroz"), (4, 0, "5500000000 leche")]
+    more = items.union(spark.createDataFrame(odd, items.schema))
+    shoppers = requests.union(spark.createDataFrame([(3, LAT, LON), (4, LAT, LON)], requests.schema))
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        found = plan_baskets(shoppers, more, docs)
+        assert sorted(quotes_table(found).collect()) == sorted(quotes_table(plan).collect())
+        assert sorted(map(tuple, found.unpriceable.collect())) == [(3, "amount_too_large"), (4, "amount_too_large")]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -41,18 +41,17 @@ def test_headers(spark):
     assert got["c.csv"]["missing"] == ["price"]
 
 
-def test_four_dirty_rows_give_one_clean_row(spark):
+def test_each_line_has_the_first_rule_it_breaks(spark):
     lines = [
-        line(2, "MERCADIA", "Leche", "25.5", "19.4", "-99.1"),
-        line(3, "OXXO", "Papas", "15.0", "19.5", "-99.2"),
-        line(4, "SURTIMAX", "Huevo", "-10", "19.6", "-99.3"),
-        line(5, "  Mercadia ", "Pan", "abc", "19.7", ""),
+        line(2, "Tienda sin nombre", "Jabón de barra", "0", "20.67", "-103.35"),
+        line(3, " SURTIMAX", "Cloro 950 ml", "17.90", "20.67", "sin dato"),
+        line(4, "surtimax", "Cloro 950 ml", "17.90", "20.67", "-103.35"),
+        line(5, "Surtimax ", "Vela", "", "", ""),
     ]
     _, tagged, clean = run(spark, lines)
     reasons = {r["row_seq"]: r["reason"] for r in tagged.collect()}
-    assert reasons == {2: None, 3: "bad_chain", 4: "bad_price", 5: "bad_price"}
-    rows = clean.collect()
-    assert [(r["product"], r["price"], r["chain"]) for r in rows] == [("leche", 25.5, "mercadia")]
+    assert reasons == {2: "bad_chain", 3: "bad_coords", 4: None, 5: "bad_price"}
+    assert [(r["product"], r["price"], r["chain"]) for r in clean.collect()] == [("cloro 950 ml", 17.9, "surtimax")]
 
 
 def test_fences_example(spark):

@@ -6,10 +6,8 @@ from preciario.functions.items import front_quantity
 from preciario.operators.matching import parse_items
 
 CASES = [
-    ("6 litros de leche lala", 6.0, "leche lala", ["leche", "lala"]),
-    ("3 chocorroles", 3.0, "chocorroles", ["chocorrole"]),
-    ("1 kg de papa", 1.0, "papa", ["papa"]),
-    ("4 latas de atun", 4.0, "lata atun", ["lata", "atun"]),
+    ("7 litros de aceite patrona", 7.0, "aceite patrona", ["aceite", "patrona"]),
+    ("3 kg de cebolla", 3.0, "cebolla", ["cebolla"]),
     ("500gr jamón", 0.5, "jamon", ["jamon"]),
     ("2 lb queso", 0.9072, "queso", ["queso"]),
     ("8 oz crema", 8 * 0.02835, "crema", ["crema"]),

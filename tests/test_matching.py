@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from preciario.operators.matching import parse_items, text_matches
+from preciario.operators.matching import matching_texts, parse_items, text_matches, with_term_rules
 
 
 def matches(spark, term_text, name, use_product_name=None):
@@ -19,8 +19,8 @@ def matches(spark, term_text, name, use_product_name=None):
 @pytest.mark.parametrize(
     "term, name, expected",
     [
-        ("leche lala", "leche pasteurizada caja lt entera lala", True),
-        ("lata atun", "atun lata 130 gr en hojuelas en agua con aceite mazatun", True),
+        ("aceite patrona", "patrona botella de aceite mixto 900 ml", True),
+        ("aceite patrona", "aceite mixto 900 ml", False),
         ("crema", "crema dental", False),
         ("crema dental", "crema dental", True),
         ("sal", "salsa", False),
@@ -51,3 +51,15 @@ def test_position_rule_equals_lookahead_regex(spark):
     df = spark.createDataFrame(rows, "t string, s array<string>, e array<string>")
     got = [r[0] for r in df.select(text_matches(F.col("t"), F.col("s"), F.col("e"))).collect()]
     assert got == [lookahead_model(t, s, e) for t, s, e in rows]
+
+
+def test_candidates_by_characters_miss_no_match(spark):
+    rng = random.Random(11)
+    names = ["".join(rng.choice("abc ") for _ in range(rng.randint(0, 9))) for _ in range(150)] + ["papa", "sal", "ñ"]
+    items = ["2 kg", "a", "ab", "abc b", "papa", "ñ", "sal", "cab ba"]
+    parsed = parse_items(spark.createDataFrame([(1, i, t) for i, t in enumerate(items)], "request_id long, item_pos int, item_text string"))
+    terms = parsed.select("term").distinct()
+    texts = spark.createDataFrame([(f, n) for n in set(names) for f in (True, False)], "use_product boolean, text string")
+    everything = with_term_rules(terms).join(texts, "use_product").where(text_matches(F.col("text"), F.col("stems"), F.col("exclusions")))
+    wanted = sorted(map(tuple, everything.select("term", "use_product", "text").collect()))
+    assert wanted and sorted(map(tuple, matching_texts(terms, texts).collect())) == wanted

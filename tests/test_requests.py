@@ -70,3 +70,12 @@ def test_replies(spark):
         6: ("parsed", ["leche"]),
         7: ("fallback", ["a"]),
     }
+
+
+@pytest.mark.parametrize("behind", [' {"x": 1}', "}", " zz }", ', {"x": 1}', ', "x": {}', "] {}", "}] {}", "]"])
+def test_nothing_may_follow_the_object(spark, behind):
+    body = '{"ubicacion_usuario": {"latitud": 1, "longitud": 2}, "productos": ["pan"]}'
+    rows = [(1, body + "  "), (2, body + behind)]
+    df = spark.createDataFrame(rows, "request_id long, body string").selectExpr("*", "timestamp '2024-01-01' as received_at")
+    found = {r.request_id: r.reason for r in read_cart_requests(df).collect()}
+    assert found == {1: None, 2: "malformed_json"}

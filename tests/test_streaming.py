@@ -1,15 +1,36 @@
-"""The streaming jobs end where the batch jobs end, and survive a restart."""
+"""The streaming jobs end where the batch jobs end, and go on where they stopped."""
 
 from compare import spark_rows
+from preciario.operators import basket
 from preciario.plans import queries as Q
+from preciario.sources import snapshots
 from preciario.streaming.ingest import ingest_survey_stream
-from preciario.streaming.quotes import quote_requests_stream
+from preciario.streaming.quotes import quote_requests_stream, start_quote_stream
 
 
-def test_quote_stream_equals_batch_and_restarts(spark, small_tables):
-    streamed = spark_rows(quote_requests_stream(spark, small_tables))
-    assert streamed == spark_rows(Q.optimize_baskets(spark, small_tables))
-    assert spark_rows(quote_requests_stream(spark, small_tables)) == streamed
+def test_quote_stream_equals_batch(spark, small_tables):
+    assert spark_rows(quote_requests_stream(spark, small_tables)) == spark_rows(Q.optimize_baskets(spark, small_tables))
+
+
+def test_quote_stream_takes_up_new_files_and_quotes_retries_once(spark, small_tables, tmp_path):
+    requests = spark.read.parquet(f"{small_tables}/cart_requests.parquet").dropDuplicates(["request_id"])
+    early, late = requests.where("request_id % 3 > 0"), requests.where("request_id % 3 < 2")  # a third arrives twice
+    docs = spark.read.parquet(f"{small_tables}/catalog_docs.parquet")
+    root = str(tmp_path / "state")
+    for part in (early.repartition(2), late.coalesce(1)):
+        part.write.mode("append").parquet(str(tmp_path / "cart_requests.parquet"))
+        start_quote_stream(spark, str(tmp_path), docs, root).awaitTermination()
+    found = spark.read.parquet(f"{root}/quotes").select(*basket.QUOTE_COLUMNS)
+    assert spark_rows(found) == spark_rows(Q.optimize_baskets(spark, small_tables))
+
+
+def test_a_half_written_version_is_passed_over(spark, tmp_path):
+    root = str(tmp_path)
+    snapshots.publish(spark.range(2), root)
+    (tmp_path / "version=2").mkdir()
+    assert snapshots.latest_path(spark, root).endswith("version=1")
+    assert snapshots.publish(spark.range(3), root).endswith("version=3")
+    assert spark.read.parquet(snapshots.latest_path(spark, root)).count() == 3
 
 
 def test_ingest_stream_matches_merge_size_and_is_stable(spark, small_tables):

@@ -30,9 +30,8 @@ def test_repair_text(spark, raw, expected):
 @pytest.mark.parametrize(
     "product, presentation, brand, expected",
     [
-        ("LECHE PASTEURIZADA LALA 1L", None, None, "leche pasteurizada lala 1l"),
-        ("  Pan   Bimbo  Blanco ", None, None, "pan bimbo blanco"),
-        ("Huevo San Juan (18 pzas)", None, None, "huevo san juan 18 pzas"),
+        (" GALLETA   SALADA 4X ", None, None, "galleta salada 4x"),
+        ("Jabón [neutro] (30 barras)", None, None, "jabon neutro 30 barras"),
         ("Agua 1.5 L", None, None, "agua 15"),
         ("ATéN EN AGUA", "LATA 140 GR.", "DON AURELIO", "atun en agua lata 140 gr don aurelio"),
         ("Piña ¿Miel? 🍍", "", None, "pina miel"),
