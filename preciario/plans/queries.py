@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.functions import items as items_fn
-from preciario.operators import basket, cleaning, correction, demand, merge, quality, report, search, stores
+from preciario.operators import basket, cleaning, correction, demand, history, merge, quality, report, search, stores
 from preciario.sources import replies as reply_src
 from preciario.sources import requests as request_src
 from preciario.sources import surveys
@@ -231,6 +231,25 @@ def dedup_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedup_savings(tagged, clean, catalog)
 
 
+# ----------------------------------------------------------------- history
+
+
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store product's price in each survey file, in delivery order."""
+    return history.price_change_history(history.observations(_tagged(spark, tables_dir)), read_table(spark, tables_dir, SURVEY_FILES))
+
+
+def stale_catalog_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog documents that no survey file of the last twelve weeks has observed."""
+    observed = history.observations(_tagged(spark, tables_dir))
+    return history.stale_catalog_documents(read_table(spark, tables_dir, CATALOG_DOCS), observed, read_table(spark, tables_dir, SURVEY_FILES))
+
+
+def monthly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chain's price change from month to month on the same articles."""
+    return history.monthly_price_change(history.observations(_tagged(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ merges
 
 
