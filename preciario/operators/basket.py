@@ -36,6 +36,10 @@ QUOTE_COLUMNS = (
 )
 
 
+# What a quote says of each matched item.
+PRODUCT = ("product", "unit_price", "quantity", "line_total")
+
+
 @dataclass(frozen=True)
 class BasketSettings:
     radius_m: float = rules.RADIUS_M
@@ -56,6 +60,7 @@ class BasketPlan:
     pairs: DataFrame
     best: DataFrame
     lines: DataFrame
+    priced: DataFrame
     quotes: DataFrame
     unpriceable: DataFrame
 
@@ -94,9 +99,10 @@ def plan_baskets(
     pairs = near.join(parsed, "request_id")
     store_terms = pairs.select(*STORE, "term").distinct()
     best = cheapest_per_store_term(store_terms, docs)
-    lines = pairs.join(best, [*STORE, "term"], "left").withColumn(
-        "line_total", F.when(F.col("doc_id").isNotNull(), line_total(F.col("unit_price"), F.col("quantity")))
-    )
+    lines = pairs.join(best, [*STORE, "term"], "left").withColumns({
+        "product": F.col("producto"),
+        "line_total": F.when(F.col("doc_id").isNotNull(), line_total(F.col("unit_price"), F.col("quantity"))),
+    })
     matched = F.col("doc_id").isNotNull()
     per_store = lines.groupBy("request_id", *STORE, "distance_m", "chain", "address").agg(
         F.count_if(matched).cast("int").alias("n_found"),
@@ -104,25 +110,32 @@ def plan_baskets(
         F.sum("line_total").alias("_subtotal"),
         F.bool_or(matched & F.col("line_total").isNull()).alias("_too_large"),
         F.array_sort(F.collect_list(F.when(~matched, F.struct("item_pos", "item_text")))).alias("_missing"),
+        F.array_sort(F.collect_list(F.when(matched, F.struct("item_pos", *PRODUCT)))).alias("matched"),
     )
     costed = per_store.where(F.col("n_found") > 0).select(
         "request_id", *STORE, "chain", "address", "distance_m", "n_found", "n_missing",
         F.transform("_missing", lambda x: x["item_text"]).alias("missing"),
-        (F.col("n_missing") == 0).alias("complete"),
+        (F.col("n_missing") == 0).alias("complete"), "matched",
         F.when(~F.col("_too_large"), F.col("_subtotal").try_cast(MONEY)).alias("subtotal"),
         fuel_cost(F.col("distance_m"), settings).alias("fuel_cost"),
     ).withColumn("trip_total", (F.col("subtotal") + F.col("fuel_cost")).try_cast(MONEY))
     # A barcode or phone number read as a quantity gives amounts beyond any
     # price list. Such a request is set aside whole; all others are quoted.
     too_large = F.max(F.col("trip_total").isNull()).over(Window.partitionBy("request_id"))
-    judged = costed.withColumn("_too_large", too_large)
-    unpriceable = judged.where("_too_large").select("request_id", F.lit("amount_too_large").alias("reason")).distinct()
-    costed = judged.where(~F.col("_too_large")).drop("_too_large")
+    priced = costed.withColumn("too_large", too_large)
+    return BasketPlan(stores, within, near, parsed, pairs, best, lines, priced, rank_stores(priced), unpriceable_requests(priced))
+
+
+def rank_stores(priced: DataFrame) -> DataFrame:
+    """The priced stores of each request by trip total, then distance; requests set aside are left out."""
     w = Window.partitionBy("request_id").orderBy("trip_total", "distance_m", *STORE)
-    quotes = costed.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
-        "distance_km", F.round(F.col("distance_m") / 1000.0, 2)
-    )
-    return BasketPlan(stores, within, near, parsed, pairs, best, lines, quotes, unpriceable)
+    ranked = priced.where("not too_large").drop("too_large").withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.withColumn("distance_km", F.round(F.col("distance_m") / 1000.0, 2))
+
+
+def unpriceable_requests(priced: DataFrame) -> DataFrame:
+    """Requests with an amount beyond any price list, and the reason they aren't quoted."""
+    return priced.where("too_large").select("request_id", F.lit("amount_too_large").alias("reason")).distinct()
 
 
 def quotes_table(plan: BasketPlan) -> DataFrame:
@@ -137,11 +150,8 @@ def cheapest_matches(plan: BasketPlan) -> DataFrame:
     )
 
 
-def quote_lines(plan: BasketPlan) -> DataFrame:
+def quote_lines(quotes: DataFrame) -> DataFrame:
     """One flat line per matched item of every quoted store."""
-    return plan.lines.where(F.col("doc_id").isNotNull()).select(
-        "request_id", *STORE, "item_pos",
-        F.col("producto").alias("product"),
-        "unit_price", "quantity", "line_total",
-        F.round(F.col("distance_m") / 1000.0, 2).alias("distance_km"),
+    return quotes.select("request_id", *STORE, "distance_km", F.inline("matched")).select(
+        "request_id", *STORE, "item_pos", *PRODUCT, "distance_km"
     )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preciario import rules
+from preciario.operators.merge import load_outcome
 from preciario.operators.ordering import one_row_join
 from preciario.functions.text import (
     is_number,
@@ -211,22 +212,18 @@ def clean_price_rows(
     return with_search_name(kept) if named else kept
 
 
-def _winner_key() -> F.Column:
-    # Later file wins, then the later observation (missing dates latest), then the later line.
-    return F.struct(
-        F.col("source_file"), F.col("observed_at").isNull(), F.col("observed_at"), F.col("row_seq")
-    )
-
-
-def reduce_to_store_product(clean: DataFrame) -> DataFrame:
+def reduce_to_store_product(clean: DataFrame, file_order: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """One row per store coordinate and product: the winner's whole row.
 
-    Other brands and presentations of the product at that store vanish, as in
-    the stored catalog, whose documents are keyed by store and product.
+    The later file by ``file_order`` wins, then the later observation (missing
+    dates latest), then the later line. Other brands and presentations of the
+    product at that store vanish, as in the stored catalog, whose documents
+    are keyed by store and product.
     """
     keys = ["lat", "lon", "product"]
     payload = [c for c in clean.columns if c not in keys]
-    reduced = clean.groupBy(*keys).agg(F.max_by(F.struct(*payload), _winner_key()).alias("_w"))
+    winner = F.struct(*file_order, F.col("observed_at").isNull(), "observed_at", "row_seq")
+    reduced = clean.groupBy(*keys).agg(F.max_by(F.struct(*payload), winner).alias("_w"))
     out = reduced.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
     return out if "search_name" in out.columns else with_search_name(out)
 
@@ -267,6 +264,31 @@ def cleaning_funnel(accepted: DataFrame, tagged: DataFrame, clean: DataFrame) ->
     )
 
 
+def file_contributions(headers: DataFrame, tagged: DataFrame, quarantine: DataFrame, clean: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per survey file: its lines, how many were set aside or kept, and what the kept ones did to the catalog.
+
+    ``plan`` is the catalog merge of the cleaned lines. Kept lines that lost
+    their store product to another line are ``superseded``. Files known only
+    from their lines count as not accepted.
+    """
+    outcomes = plan.select("file_seq", load_outcome().alias("step")).where("step is not null")
+    merged = outcomes.join(headers.select("file_seq", "source_file"), "file_seq").select("source_file", "step")
+    steps = (
+        tagged.select("source_file", F.lit("line").alias("step"))
+        .unionByName(quarantine.where("reason = 'bad_header'").select("source_file", F.lit("line").alias("step")))
+        .unionByName(quarantine.select("source_file", F.lit("quarantined").alias("step")))
+        .unionByName(clean.select("source_file", F.lit("kept").alias("step")))
+        .unionByName(merged)
+    )
+    names = {"line": "lines", "quarantined": "quarantined", "kept": "kept", "inserted": "inserted", "modified": "modified", "unchanged": "unchanged"}
+    counted = steps.groupBy("source_file").agg(*[F.count_if(F.col("step") == s).alias(n) for s, n in names.items()])
+    joined = headers.select("source_file", "accepted").join(counted, "source_file", "full_outer")
+    filled = joined.select(
+        "source_file", F.coalesce("accepted", F.lit(False)).alias("accepted"), *[F.coalesce(n, F.lit(0)).alias(n) for n in names.values()]
+    )
+    return filled.withColumn("superseded", F.col("kept") - F.col("inserted") - F.col("modified") - F.col("unchanged"))
+
+
 RAW_OUTPUT = (
     "cadena_comercial", "producto", "marca", "presentacion", "categoria",
     "precio", "fecha_registro", "direccion", "latitud", "longitud",

@@ -132,7 +132,7 @@ def optimize_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The matched lines behind every quote."""
-    return basket.quote_lines(cart_basket_plan(spark, tables_dir))
+    return basket.quote_lines(cart_basket_plan(spark, tables_dir).quotes)
 
 
 # ----------------------------------------------------------------- surveys

@@ -43,17 +43,33 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/version={found[-1]}" if found else None
 
 
-def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of ``root`` and return its path.
+def next_version(spark: SparkSession, *roots: str) -> int:
+    """A number above that of every folder under ``roots``, so a version that a crashed job left half-written is passed over."""
+    return max((n for root in roots for n in versions(spark, root, committed=False)), default=0) + 1
 
-    The number is above that of every folder there, so a version that a
-    crashed job left half-written is passed over.
-    """
-    path = f"{root}/version={max(versions(df.sparkSession, root, committed=False), default=0) + 1}"
+
+def publish(df: DataFrame, root: str, version: int | None = None) -> str:
+    """Write ``df`` as the next version of ``root``, or as the given one, and return its path."""
+    path = f"{root}/version={version or next_version(df.sparkSession, root)}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def stored(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+    """``df`` published under ``root`` and read back from there."""
+    return df.sparkSession.read.parquet(publish(df, root, version))
+
+
+def read_committed(spark: SparkSession, root: str, table: str, last_table: str) -> DataFrame | None:
+    """All rows of a table whose versions are written together with others.
+
+    A version counts once ``last_table``, the one written last, has it too.
+    ``None`` when there is no such version.
+    """
+    paths = [f"{root}/{table}/version={n}" for n in versions(spark, f"{root}/{last_table}")]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
