@@ -1,14 +1,15 @@
-"""Merging survey files into the stored catalog continuously, one file at a time.
-
-The survey file records are read with Structured Streaming. Within each
-micro-batch the new files are applied in delivery order (ties by name): each
-accepted file is cleaned on its own, reduced to one row per store and product,
-merged into the latest catalog version and published as the next version.
-
-Progress is kept per file in a ledger table. A restart skips files already
-in the ledger; a file whose version was published but not yet recorded is
-merged again, which changes nothing because the merge is idempotent. The
-driver only handles file names; every step on the lines is a Spark job.
+"""Merging survey files into the stored catalog continuously, in delivery order.
+
+The survey file records are read with Structured Streaming. The new files of
+a micro-batch are cleaned together, each by its own fences. Per store and
+product the line of the file delivered last wins (ties by name), which is what
+merging the files one after another would leave. One merge then puts the
+winners into the latest catalog version, and the result is the next version.
+
+A batch writes one version of each table: the cleaning funnel, the rejected
+files, the catalog, and last the list of files applied. Only with that list
+does the version count. A batch that stopped before it is run again, and as
+the merge is idempotent this changes nothing in the catalog.
 """
 
 from __future__ import annotations
@@ -20,63 +21,56 @@ from preciario.operators import cleaning, merge
 from preciario.sources import snapshots, surveys
 from preciario.sources.tables import CATALOG_DOCS, CHAIN_ALIASES, PRICE_ROWS, SURVEY_FILES, read_table, table_path
 
-
-def _applied_files(spark: SparkSession, ledger: str) -> set[str]:
-    if not snapshots.exists(spark, ledger):
-        return set()
-    return {r["source_file"] for r in spark.read.parquet(ledger).select("source_file").distinct().collect()}
-
-
-def apply_file(
-    spark: SparkSession,
-    source_file: str,
-    tables_dir: str,
-    headers: DataFrame,
-    start_catalog: DataFrame,
-    root: str,
-) -> str:
-    """Clean one survey file, merge it into the latest catalog, publish; returns its status."""
-    header = headers.where(F.col("source_file") == source_file)
-    status = "applied" if header.where("accepted").limit(1).count() else "rejected"
-    if status == "applied":
-        lines = read_table(spark, tables_dir, PRICE_ROWS).where(F.col("source_file") == source_file)
-        rows = surveys.load_survey_rows(lines, header, check=False)
-        tagged = cleaning.tag_lines(rows, read_table(spark, tables_dir, CHAIN_ALIASES))
-        clean = cleaning.clean_price_rows(rows, None, tagged=tagged, named=False)
-        funnel = cleaning.cleaning_funnel(header.where("accepted").select("source_file", "file_seq"), tagged, clean)
-        funnel.write.mode("append").parquet(f"{root}/funnel")
-        batch = cleaning.as_catalog_documents(cleaning.reduce_to_store_product(clean))
-        current_path = snapshots.latest_path(spark, f"{root}/catalog")
-        current = spark.read.parquet(current_path) if current_path else start_catalog
-        merged = merge.upsert_catalog(merge.merge_plan(current, batch))
-        snapshots.publish(merged, f"{root}/catalog")
-    else:
-        surveys.rejected_files(header).write.mode("append").parquet(f"{root}/rejected")
-    spark.createDataFrame([(source_file, status)], "source_file string, status string").write.mode("append").parquet(
-        f"{root}/ledger"
-    )
-    return status
+TABLES = ("funnel", "rejected", "catalog", "files")
+
+
+def read_progress(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """``funnel``, ``rejected`` or ``files`` over all files applied so far."""
+    return snapshots.read_committed(spark, root, table, "files")
+
+
+def apply_files(files: DataFrame, tables_dir: str, root: str) -> None:
+    """Clean the given survey files (``source_file, delivered_at``), merge them into the latest catalog, publish."""
+    spark = files.sparkSession
+    version = snapshots.next_version(spark, *[f"{root}/{name}" for name in TABLES])
+    work = snapshots.new_work_root(spark, "apply_files")
+    headers = surveys.validate_survey_headers(read_table(spark, tables_dir, SURVEY_FILES)).join(files, "source_file")
+    headers = snapshots.stored(headers, f"{work}/headers")
+    # The range of names lets the scan skip the lines of most other files.
+    first, last = headers.agg(F.min("source_file"), F.max("source_file")).first()
+    lines = read_table(spark, tables_dir, PRICE_ROWS).where(F.col("source_file").between(first, last))
+    rows = surveys.load_survey_rows(lines, headers, check=False)
+    tagged = snapshots.stored(cleaning.tag_lines(rows, read_table(spark, tables_dir, CHAIN_ALIASES)), f"{work}/tagged")
+    clean = snapshots.stored(cleaning.clean_price_rows(rows, None, tagged=tagged, named=False), f"{work}/clean")
+    accepted = headers.where("accepted")
+    funnel = cleaning.cleaning_funnel(accepted.select("source_file", "file_seq"), tagged, clean)
+    snapshots.publish(funnel, f"{root}/funnel", version)
+    snapshots.publish(surveys.rejected_files(headers), f"{root}/rejected", version)
+    if accepted.limit(1).count():
+        dated = clean.join(accepted.select("source_file", "delivered_at"), "source_file")
+        batch = cleaning.as_catalog_documents(cleaning.reduce_to_store_product(dated, ("delivered_at", "source_file")))
+        published = snapshots.latest_path(spark, f"{root}/catalog")
+        current = spark.read.parquet(published) if published else read_table(spark, tables_dir, CATALOG_DOCS)
+        snapshots.publish(merge.upsert_catalog(merge.merge_plan(current, batch)), f"{root}/catalog", version)
+    snapshots.publish(headers.select("source_file", "accepted"), f"{root}/files", version)
 
 
 def ingest_batch(tables_dir: str, root: str):
-    """The micro-batch function: apply the batch's new files in delivery order."""
+    """The micro-batch function: apply the files that no earlier batch has applied."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        headers = surveys.validate_survey_headers(read_table(spark, tables_dir, SURVEY_FILES))
-        start = read_table(spark, tables_dir, CATALOG_DOCS)
-        done = _applied_files(spark, f"{root}/ledger")
-        # Only file names reach the driver, in delivery order.
-        names = [r["source_file"] for r in batch.select("source_file", "delivered_at").orderBy("delivered_at", "source_file").collect()]
-        for name in names:
-            if name not in done:
-                apply_file(spark, name, tables_dir, headers, start, root)
-                done.add(name)
+        files = batch.select("source_file", "delivered_at")
+        applied = read_progress(batch.sparkSession, root, "files")
+        if applied is not None:
+            files = files.join(applied, "source_file", "left_anti")
+        if files.limit(1).count():
+            apply_files(files, tables_dir, root)
 
     return run
 
 
 def start_ingest_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True):
+    """Start the streaming query; ``once`` processes what is available, then stops."""
     source = snapshots.arriving_files(spark, table_path(tables_dir, SURVEY_FILES))
     writer = source.writeStream.foreachBatch(ingest_batch(tables_dir, root)).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 minutes")

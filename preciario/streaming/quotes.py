@@ -5,11 +5,10 @@ Each micro-batch is decoded, stripped of ids quoted in earlier batches (a
 retried request is quoted once, however late it comes), priced against the
 catalog with the batch basket plan, and appended to the quotes table.
 
-Exactly-once output comes from the sink being keyed by batch id: every
-table written by a batch is a ``batch_id=<n>`` partition overwritten as a
-whole, and a batch only consults the ids of earlier batches. If the query
-stops after writing a batch but before committing its offset, the restart
-re-runs that batch and rewrites the same partitions with the same rows.
+A batch writes one version of each table and, last, the ids it has handled.
+Only with those ids does the version count. So a batch that stopped halfway
+is quoted again under the next version, and one that finished but is run once
+more finds nothing left to quote. ``read_output`` reads the versions that count.
 """
 
 from __future__ import annotations
@@ -22,32 +21,37 @@ from preciario.sources import requests as request_src
 from preciario.sources import snapshots
 from preciario.sources.tables import CART_REQUESTS, CATALOG_DOCS, read_table, table_path
 
+TABLES = ("rejected", "unpriceable", "quotes", "handled")
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
+def read_output(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """``quotes``, ``rejected`` or ``unpriceable`` over all requests handled so far."""
+    return snapshots.read_committed(spark, root, table, "handled")
 
-def _seen_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not snapshots.exists(spark, path):
-        return None
-    seen = spark.read.parquet(path)
-    return seen.where(F.col("batch_id") < batch_id).select("request_id")
+
+def _not_handled(batch: DataFrame, root: str) -> DataFrame:
+    handled = read_output(batch.sparkSession, root, "handled")
+    if handled is None:
+        return batch
+    # Ids follow request time, so the batch's range of ids skips most files of handled ones.
+    first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    return batch.join(handled.where(F.col("request_id").between(first, last)), "request_id", "left_anti")
 
 
 def quote_batch(docs: DataFrame, root: str):
-    """The micro-batch function: decode, drop seen ids, quarantine, quote, append."""
+    """The micro-batch function: drop handled ids, decode, quarantine, quote, append."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = request_src.read_cart_requests(batch)
-        seen = _seen_before(spark, f"{root}/seen", batch_id)
-        fresh = decoded if seen is None else decoded.join(seen, "request_id", "left_anti")
-        _write_partition(fresh.select("request_id"), f"{root}/seen", batch_id)
-        _write_partition(request_src.rejected_requests(fresh), f"{root}/rejected", batch_id)
-        valid = request_src.valid_requests(fresh)
-        plan = basket.plan_baskets(valid, request_src.request_items(valid), docs)
-        _write_partition(plan.unpriceable, f"{root}/unpriceable", batch_id)
-        _write_partition(basket.quotes_table(plan), f"{root}/quotes", batch_id)
+        version = snapshots.next_version(spark, *[f"{root}/{name}" for name in TABLES])
+        work = snapshots.new_work_root(spark, "quote_batch")
+        decoded = snapshots.stored(request_src.read_cart_requests(_not_handled(batch, root)), f"{work}/decoded")
+        valid = request_src.valid_requests(decoded)
+        priced = snapshots.stored(basket.plan_baskets(valid, request_src.request_items(valid), docs).priced, f"{work}/priced")
+        snapshots.publish(request_src.rejected_requests(decoded), f"{root}/rejected", version)
+        snapshots.publish(basket.unpriceable_requests(priced), f"{root}/unpriceable", version)
+        snapshots.publish(basket.rank_stores(priced).select(*basket.QUOTE_COLUMNS), f"{root}/quotes", version)
+        snapshots.publish(decoded.select("request_id"), f"{root}/handled", version)
 
     return run
 
@@ -63,6 +67,5 @@ def start_quote_stream(spark: SparkSession, requests_dir: str, docs: DataFrame,
 def quote_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the request stream over a folder of tables to the end; return all quotes."""
     root = snapshots.new_work_root(spark, "quote_requests_stream")
-    query = start_quote_stream(spark, tables_dir, read_table(spark, tables_dir, CATALOG_DOCS), root)
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/quotes").drop("batch_id").select(*basket.QUOTE_COLUMNS)
+    start_quote_stream(spark, tables_dir, read_table(spark, tables_dir, CATALOG_DOCS), root).awaitTermination()
+    return read_output(spark, root, "quotes")

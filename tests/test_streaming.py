@@ -1,11 +1,10 @@
 """The streaming jobs end where the batch jobs end, and go on where they stopped."""
 
 from compare import spark_rows
-from preciario.operators import basket
 from preciario.plans import queries as Q
 from preciario.sources import snapshots
-from preciario.streaming.ingest import ingest_survey_stream
-from preciario.streaming.quotes import quote_requests_stream, start_quote_stream
+from preciario.streaming.ingest import apply_files, ingest_survey_stream, read_progress
+from preciario.streaming.quotes import quote_batch, quote_requests_stream, read_output, start_quote_stream
 
 
 def test_quote_stream_equals_batch(spark, small_tables):
@@ -20,8 +19,19 @@ def test_quote_stream_takes_up_new_files_and_quotes_retries_once(spark, small_ta
     for part in (early.repartition(2), late.coalesce(1)):
         part.write.mode("append").parquet(str(tmp_path / "cart_requests.parquet"))
         start_quote_stream(spark, str(tmp_path), docs, root).awaitTermination()
-    found = spark.read.parquet(f"{root}/quotes").select(*basket.QUOTE_COLUMNS)
-    assert spark_rows(found) == spark_rows(Q.optimize_baskets(spark, small_tables))
+    assert spark_rows(read_output(spark, root, "quotes")) == spark_rows(Q.optimize_baskets(spark, small_tables))
+
+
+def test_a_batch_run_again_quotes_each_request_once(spark, small_tables, tmp_path):
+    requests = spark.read.parquet(f"{small_tables}/cart_requests.parquet")
+    run = quote_batch(spark.read.parquet(f"{small_tables}/catalog_docs.parquet"), str(tmp_path))
+    run(requests, 0)
+    whole = spark_rows(read_output(spark, str(tmp_path), "quotes"))
+    (tmp_path / "handled" / "version=1" / "_SUCCESS").rename(tmp_path / "lost")  # as if it had stopped before the end
+    assert read_output(spark, str(tmp_path), "quotes") is None
+    run(requests, 0)
+    run(requests, 0)
+    assert spark_rows(read_output(spark, str(tmp_path), "quotes")) == whole
 
 
 def test_a_half_written_version_is_passed_over(spark, tmp_path):
@@ -33,6 +43,18 @@ def test_a_half_written_version_is_passed_over(spark, tmp_path):
     assert spark.read.parquet(snapshots.latest_path(spark, root)).count() == 3
 
 
+def test_files_applied_together_or_in_turn_leave_the_same_catalog(spark, small_tables, tmp_path):
+    files = spark.read.parquet(f"{small_tables}/survey_files.parquet").select("source_file", "delivered_at")
+    apply_files(files, small_tables, str(tmp_path / "together"))
+    for r in files.orderBy("delivered_at", "source_file").collect():
+        apply_files(files.where(files.source_file == r.source_file), small_tables, str(tmp_path / "in_turn"))
+    roots = [str(tmp_path / name) for name in ("together", "in_turn")]
+    catalogs = [spark_rows(spark.read.parquet(snapshots.latest_path(spark, f"{root}/catalog"))) for root in roots]
+    assert catalogs[0] == catalogs[1]
+    for table in ("funnel", "rejected", "files"):
+        assert spark_rows(read_progress(spark, roots[0], table)) == spark_rows(read_progress(spark, roots[1], table))
+
+
 def test_ingest_stream_matches_merge_size_and_is_stable(spark, small_tables):
     first = ingest_survey_stream(spark, small_tables)
     rows = spark_rows(first)
