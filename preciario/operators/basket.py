@@ -71,10 +71,9 @@ def line_total(unit_price: Column, quantity: Column) -> Column:
     return F.round(exact, 2).try_cast(MONEY)
 
 
-def fuel_cost(distance_m: Column, settings: BasketSettings) -> Column:
-    """Round-trip fuel: 2 km / (km per litre) x price per litre, half up to cents."""
-    km = distance_m / 1000.0
-    cost = km * 2.0 / settings.km_per_litre * settings.fuel_price
+def travel_cost(way_m: Column, settings: BasketSettings) -> Column:
+    """Fuel for the whole way: km / (km per litre) x price per litre, half up to cents."""
+    cost = way_m / 1000.0 / settings.km_per_litre * settings.fuel_price
     return F.round(cost.cast("decimal(20,10)"), 2).cast(MONEY)
 
 
@@ -117,7 +116,7 @@ def plan_baskets(
         F.transform("_missing", lambda x: x["item_text"]).alias("missing"),
         (F.col("n_missing") == 0).alias("complete"), "matched",
         F.when(~F.col("_too_large"), F.col("_subtotal").try_cast(MONEY)).alias("subtotal"),
-        fuel_cost(F.col("distance_m"), settings).alias("fuel_cost"),
+        travel_cost(F.col("distance_m") * 2.0, settings).alias("fuel_cost"),
     ).withColumn("trip_total", (F.col("subtotal") + F.col("fuel_cost")).try_cast(MONEY))
     # A barcode or phone number read as a quantity gives amounts beyond any
     # price list. Such a request is set aside whole; all others are quoted.

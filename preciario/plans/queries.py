@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.functions import items as items_fn
-from preciario.operators import basket, cleaning, correction, demand, history, merge, quality, report, search, stores
+from preciario.operators import basket, cleaning, correction, demand, history, merge, packs, quality, report, search, stores, trips
+from preciario.session import settle
 from preciario.sources import replies as reply_src
 from preciario.sources import requests as request_src
 from preciario.sources import surveys
@@ -305,6 +306,11 @@ def catalog_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.catalog_audit(docs, stores.store_directory(docs))
 
 
+def unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price per kilogram, litre or piece of every document, and the best-value packs."""
+    return packs.unit_prices(_docs(spark, tables_dir))
+
+
 def catalog_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A small stable page of the catalog."""
     return quality.catalog_sample(_docs(spark, tables_dir))
@@ -429,6 +435,26 @@ def basket_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.basket_responses(requests, plan.quotes, items)
 
 
+def two_store_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest way to buy each whole list in one or two stores."""
+    return trips.two_store_trips(cart_basket_plan(spark, tables_dir).lines)
+
+
+def chain_basket_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chains compared per city on the lists that several of them can fill."""
+    places = report.store_places(read_table(spark, tables_dir, PRICE_ROWS))
+    return report.chain_basket_index(optimize_baskets(spark, tables_dir), places)
+
+
+def catalog_update_quote_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whose recommended store or total the catalog merge would change."""
+    requests = _valid_requests(spark, tables_dir)
+    # The merged catalog gives both the stores and their prices, so it is merged once.
+    merged = settle(upsert_catalog(spark, tables_dir))
+    new = basket.plan_baskets(requests, request_src.request_items(requests), merged)
+    return report.quote_impact(requests, optimize_baskets(spark, tables_dir), basket.quotes_table(new))
+
+
 # ------------------------------------------------------- lists and replies
 
 
