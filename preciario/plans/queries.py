@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.functions import items as items_fn
-from preciario.operators import basket, cleaning, correction, demand, history, merge, packs, quality, report, search, stores, trips
+from preciario.operators import basket, cleaning, correction, demand, history, merge, packs, quality, report, search, store_points, stores, trips
 from preciario.session import settle
 from preciario.sources import replies as reply_src
 from preciario.sources import requests as request_src
@@ -251,6 +251,11 @@ def monthly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_price_change(history.observations(_tagged(spark, tables_dir)))
 
 
+def unify_store_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which coordinates of the rebuilt catalog are one physical store."""
+    return store_points.unify_store_points(build_catalog_full_refresh(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ merges
 
 
