@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from preciario.llm.components import components
 from preciario.llm.rows import map_column
+from preciario.operators.components import components
 from preciario.session import settle
 
 SEED = 42
@@ -126,29 +126,41 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return sent.repartition("anchor").sortWithinPartitions("anchor", "print").mapInArrow(compare, "a long, b long").distinct()
 
 
+def grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Add ``fingerprint`` (long), ``root`` (one fingerprint of the group) and ``component_id`` to documents.
+
+    Links are sought between distinct fingerprints, so copies cost nothing.
+    """
+    kept = [c for c in docs.columns if c != "text"]
+    marked = settle(map_column(docs, "text", "fingerprint long", lambda texts: [[fingerprint(t, shingle_words) for t in texts]], kept))
+    distinct = settle(marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first")))
+    groups = components(fingerprint_links(distinct, max_bits))
+    rooted = distinct.join(groups, distinct["print"] == groups["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = rooted.join(smallest, "root").select("print", "root", "component_id")
+    return marked.join(named, marked["fingerprint"] == named["print"]).drop("print")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links
     of at most ``max_bits`` bits. Null and empty texts have fingerprint 0 and
     are linked like any other; repeated rows are each returned. Other columns of
-    ``docs`` play no part. Links are sought between distinct fingerprints, so
-    copies cost nothing.
+    ``docs`` play no part.
     """
-    marked = settle(map_column(docs.select("doc_id", "text"), "text", "fingerprint long", lambda texts: [[fingerprint(t, shingle_words) for t in texts]], ["doc_id"]))
-    distinct = settle(marked.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first")))
-    groups = components(fingerprint_links(distinct, max_bits))
-    rooted = distinct.join(groups, distinct["print"] == groups["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("print", "component_id")
-    return marked.join(named, marked["fingerprint"] == named["print"]).select("doc_id", "fingerprint", "component_id")
+    return grouped(docs.select("doc_id", "text"), shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
 
-    Of rows that repeat an id, one stays; rows without an id stay only if no other is in their group.
+    Documents without an id stay only if no other is in their group. Ids may
+    repeat: each group still keeps exactly one row.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    # An id and its text together, neither of them ever null, tell rows apart that share an id.
+    number, content = F.coalesce("doc_id", F.lit(0)).alias("number"), F.xxhash64(F.col("doc_id").isNull(), "text").alias("content")
+    found = grouped(docs.select("doc_id", "text", number, content), shingle_words, max_bits)
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "number", "content")).alias("first")).select("first.number", "first.content")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), number, content)
+    return rows.join(first, ["number", "content"], "left_semi").dropDuplicates(["number", "content"]).select("document.*")

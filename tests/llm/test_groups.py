@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from preciario.llm import simhash, winnowing
-from preciario.llm.components import components
+from preciario.operators.components import components
 
 
 def plain_simhash(text):
@@ -63,6 +63,13 @@ def test_one_document_of_each_group_stays(make_docs):
     assert simhash.keep_one_each(make_docs([]), 3).count() == 0
 
 
+def test_each_group_keeps_one_row_when_ids_repeat_or_lack(make_docs):
+    texts = ["a b c d", "quite another text", "a third one here"]
+    rows = [(5, texts[0], "x"), (5, texts[1], "x"), (None, texts[1], "x"), (None, texts[2], "x"), (None, texts[2], "y"), (None, "all by itself now", "x")]
+    kept = simhash.keep_one_each(make_docs(rows), 3).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("5", texts[0]), ("5", texts[1]), ("None", texts[2]), ("None", "all by itself now")])
+
+
 def test_too_many_bits_are_refused(make_docs):
     with pytest.raises(ValueError):
         simhash.near_duplicates(make_docs(["a"]), 3, 4)
