@@ -120,15 +120,19 @@ def tag_lines(
     chain_aliases: DataFrame,
     multiplier: float = rules.OUTLIER_MULTIPLIER,
     repairs=rules.TEXT_REPAIRS,
+    distinct: bool = True,
 ) -> DataFrame:
     """Every loaded line with ``reason``, the first cleaning step that removes it.
 
     ``reason`` is null for lines that survive steps 1 to 3. The fences come
-    from an aggregate over the same lines; Spark reuses the shared exchange,
-    so the survey lines are read once.
+    from an aggregate over the same lines, which reads their files, chains and
+    prices only. With ``distinct=False`` the rows may hold copies of a line:
+    each gets its reason, and the fences count the line once.
     """
     tagged = _priced(with_chain(rows, chain_aliases, repairs))
     counted = tagged.where(F.col("_canonical").isNotNull() & (F.col("_price") > 0))
+    if not distinct:
+        counted = counted.select("source_file", "row_seq", "_price").dropDuplicates(["source_file", "row_seq"])
     fences = price_fences(counted, multiplier).select("source_file", "lower", "upper")
     joined = tagged.join(fences, "source_file", "left")
     chain_ok = F.col("_canonical").isNotNull()

@@ -189,7 +189,10 @@ def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, tables_dir: str, tagged: DataFrame | None = None, named: bool = True) -> DataFrame:
-    tagged = tagged if tagged is not None else _tagged(spark, tables_dir)
+    if tagged is None:
+        # Keeping the latest line absorbs copies of a line, so whole lines needn't be made distinct before.
+        lines = surveys.load_survey_rows(read_table(spark, tables_dir, PRICE_ROWS), _headers(spark, tables_dir), distinct=False)
+        tagged = cleaning.tag_lines(lines, _aliases(spark, tables_dir), distinct=False)
     return cleaning.clean_price_rows(None, None, tagged=tagged, named=named)
 
 

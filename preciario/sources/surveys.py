@@ -67,16 +67,20 @@ def load_survey_rows(
     price_rows: DataFrame,
     headers: DataFrame,
     check: bool = True,
+    distinct: bool = True,
 ) -> DataFrame:
     """Lines of accepted files under one set of names, with file and line order.
 
     Exact copies of a line (same file and line number) count once; a line
     repeating another's content under a new number stays. Cells are not
     touched. Lines of rejected files, or of files with no header record, are
-    left out.
+    left out. ``distinct=False`` leaves the copies in, for callers whose own
+    steps absorb them.
     """
     accepted = require_accepted(headers) if check else headers.where("accepted").select("source_file", "file_seq")
-    lines = price_rows.join(accepted, "source_file").dropDuplicates(["source_file", "line_no"])
+    lines = price_rows.join(accepted, "source_file")
+    if distinct:
+        lines = lines.dropDuplicates(["source_file", "line_no"])
     renamed = [F.col(raw).alias(new) for raw, new in rules.SURVEY_COLUMN_NAMES.items()]
     return lines.select(
         "source_file",

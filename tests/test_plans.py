@@ -17,3 +17,9 @@ def test_search_plans_have_no_pairing_join(spark, small_tables):
     for query in (Q.phonetic_search, Q.search_pattern, Q.cheapest_per_term, Q.exclude_distractors):
         text = plan_text(query(spark, small_tables))
         assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_cleaning_makes_only_narrow_lines_distinct(spark, small_tables):
+    plan = Q.clean_price_rows(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    by_line = [row for row in plan.splitlines() if "Aggregate [source_file" in row and "row_seq" in row.split("]")[0]]
+    assert len(by_line) == 1 and "producto" not in by_line[0] and "product" not in by_line[0]
