@@ -1,10 +1,11 @@
 """Deterministic list correction: spelling against the catalog's vocabulary.
 
 Misspelled basket words (``gitomate``) are replaced by the nearest word the
-catalog uses (``jitomate``). Candidate pairs come from a symmetric-deletion
-index: two words within edit distance 2 always share a string obtained by
-deleting at most two characters from each, so an equi-join on those strings
-finds every pair without comparing each word with the whole vocabulary.
+catalog uses (``jitomate``). Candidate pairs come from an equi-join, without
+comparing each word with the whole vocabulary. Two words within edit distance 2
+always share a string obtained by deleting at most two characters from each.
+Long words have too many such strings; of theirs, cut into three pieces, two
+edits leave one piece whole, at most two places from where it was.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from preciario import rules
 from preciario.functions.items import string_array
 
 MAX_DISTANCE = 2
+# Basket words of more letters are looked up by pieces, which are long enough then to be telling.
+LONG_WORD = 16
 
 
 def deletion_variants(word: Column) -> Column:
@@ -40,6 +43,35 @@ def deletion_variants(word: Column) -> Column:
     return F.array_distinct(F.concat(F.array(word), once, twice))
 
 
+def piece_key(word: Column, length: Column, piece: Column, shift: Column) -> Column:
+    """What ``word`` has where a word of ``length`` letters has its piece 0, 1 or 2, moved by ``shift``; null beyond its ends."""
+    start, end = ((F.floor(length * p / 3) + shift).cast("int") for p in (piece, piece + 1))
+    text = F.substring(word, start + 1, end - start)
+    return F.when((start >= 0) & (end <= F.length(word)), F.concat_ws("/", length, piece, text))
+
+
+def token_keys(token: Column) -> Column:
+    """The strings by which a basket word is looked up."""
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda piece: piece_key(token, F.length(token), piece, F.lit(0)))
+    return F.when(F.length(token) > LONG_WORD, pieces).otherwise(deletion_variants(token))
+
+
+def vocabulary_keys(word: Column) -> Column:
+    """The strings by which a catalog word is found from every basket word within the distance."""
+    n, near = F.length(word), F.sequence(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE))
+    which = F.sequence(F.lit(0), F.lit(2))
+
+    def moved(length: Column) -> Column:
+        return F.flatten(F.transform(which, lambda piece: F.transform(near, lambda shift: piece_key(word, length, piece, shift))))
+
+    pieces = F.array_compact(F.flatten(F.transform(near, lambda more: moved(n + more))))
+    nothing = F.array().cast("array<string>")
+    return F.concat(
+        F.when(n <= LONG_WORD + MAX_DISTANCE, deletion_variants(word)).otherwise(nothing),
+        F.when(n > LONG_WORD - MAX_DISTANCE, pieces).otherwise(nothing),
+    )
+
+
 def catalog_vocabulary(docs: DataFrame) -> DataFrame:
     """Distinct words of search names, with the number of documents using each."""
     words = docs.where(F.col("nombre_simplificado").isNotNull()).select(
@@ -68,8 +100,8 @@ def correct_spelling(parsed_items: DataFrame, docs: DataFrame, max_distance: int
     )
     candidates = usable.groupBy("token").agg(F.count_distinct("request_id").alias("requests"))
     unknown = candidates.join(vocab.select(F.col("word").alias("token")), "token", "left_anti")
-    cand_keys = unknown.select("token", F.explode(deletion_variants(F.col("token"))).alias("_key"))
-    vocab_keys = vocab.select("word", "freq", F.explode(deletion_variants(F.col("word"))).alias("_key"))
+    cand_keys = unknown.select("token", F.explode(token_keys(F.col("token"))).alias("_key"))
+    vocab_keys = vocab.select("word", "freq", F.explode(vocabulary_keys(F.col("word"))).alias("_key"))
     pairs = cand_keys.join(vocab_keys, "_key").select("token", "word", "freq").distinct()
     scored = pairs.withColumn("distance", F.levenshtein("token", "word", max_distance)).where(F.col("distance") >= 0)
     best = scored.groupBy("token").agg(
