@@ -39,6 +39,9 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 EMPTY = set("area base col embed hr link meta param source track".split())
 # Elements whose text a page never shows as text.
 UNSEEN = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I) for tag in "script style title textarea noscript iframe template svg math object video audio canvas".split()}
+# Of those, the ones that a slash at the tag's end leaves empty, and such an end. A slash in an unquoted value belongs to the value.
+FOREIGN = {"svg", "math"}
+CLOSED = re.compile(r"""(?:=\s*(?:"[^"]*"|'[^']*'|[^\s"']\S*)|[^=/]|/(?!\Z))*+/""")
 # What an opening element closes, if it is still open: itself a sibling, or a paragraph.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -75,6 +78,8 @@ def parse(source: str) -> Page:
         say(source[at : found.start()])
         at, tag = found.end(), (found["tag"] or "").lower()
         if tag in UNSEEN and not found["end"]:
+            if tag in FOREIGN and CLOSED.fullmatch(found["rest"]):
+                continue
             closing = UNSEEN[tag].search(source, at)
             at = closing.end() if closing else len(source)
         elif tag in INLINE:

@@ -110,6 +110,13 @@ def test_main_text_of_pages(spark):
     assert found[5] == "Title & more\nA bold word\nSecond"
 
 
+def test_text_behind_an_empty_drawing_stays():
+    potentials = html_text.train(labelled_pages())
+    for drawing in ("<svg/>", '<svg class="icon" />', "<svg hidden/>", "<MATH a='/'/>", "<svg class=icon/></svg>", '<svg a="/"><text>unseen</text></svg>'):
+        page = f"<body><article><p>Before {drawing}it.</p><p>Behind it.</p></article></body>"
+        assert html_text.main_text(page, potentials) == "Before it.\nBehind it.", drawing
+
+
 def test_marginals_equal_enumeration():
     """Sum-product against the sum over all labellings of a small tree."""
     from itertools import product
