@@ -3,9 +3,10 @@
 Each element is part of the page's frame, of its content, or of something aside
 from it (menus, adverts, comments). How likely an element's tag, names and text
 are for each of the three, and how likely a child's kind is given its parent's,
-is learned from labelled pages. Messages passed up and down the tree
-(sum-product) then give each element's probability of being content, with all
-the evidence of the page in it.
+is learned from labelled pages. Text directly in the body is judged like an
+element of its own, as the article itself may stand there. Messages passed up
+and down the tree (sum-product) then give each element's probability of being
+content, with all the evidence of the page in it.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements inside a line of text; they don't part it into blocks.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base col embed hr link meta param source track".split())
+# Elements that always frame a page, whatever stands in them.
+FRAMES = {"page", "html", "body"}
 # Elements whose text a page never shows as text.
 UNSEEN = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I) for tag in "script style title textarea noscript iframe template svg math object video audio canvas".split()}
 # Of those, the ones that a slash at the tag's end leaves empty, and such an end. A slash in an unquoted value belongs to the value.
@@ -47,7 +50,10 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 
 
 class Page(NamedTuple):
-    """Elements in page order, each after its parent, and the text blocks with the element they stand in."""
+    """Elements in page order, each after its parent, and the text blocks with the element they stand in.
+
+    A block directly in one of ``FRAMES`` has an element of its own, with a "loose" feature only.
+    """
 
     parents: list[int]
     features: list[list[str]]
@@ -55,24 +61,43 @@ class Page(NamedTuple):
     blocks: list[tuple[int, str]]
 
 
+def reads_as(length: int, linked: int) -> str:
+    return "links" if 2 * linked > length else "long text" if length > 60 else "short text"
+
+
 def parse(source: str) -> Page:
     """The page's tree, for any input: unclosed, misplaced and cut-off tags included."""
     parents, features, parts, blocks = [-1], [["tag page"]], [None], []
     tags, stack, line = ["page"], [0], []
     linked, own = Counter(), Counter()
-    links = at = 0
+    links = at = length = in_links = 0
+    mark = None
 
     def end_block() -> None:
+        nonlocal length, in_links, mark
         text = " ".join(html.unescape("".join(line)).split())
-        line.clear()
+        node = stack[-1]
+        if text and tags[node] in FRAMES:
+            parents.append(node)
+            features.append([f"loose {reads_as(length, in_links)}"])
+            parts.append(mark)
+            tags.append("")
+            node = len(parents) - 1
+        elif length:
+            own[node] += length
+            linked[node] += in_links
         if text:
-            blocks.append((stack[-1], text))
+            blocks.append((node, text))
+        line.clear()
+        length = in_links = 0
+        mark = None
 
     def say(text: str) -> None:
+        nonlocal length, in_links
         line.append(text)
-        length = len(text.strip())
-        own[stack[-1]] += length
-        linked[stack[-1]] += length * (links > 0)
+        size = len(text.strip())
+        length += size
+        in_links += size * (links > 0)
 
     while found := TOKEN.search(source, at):
         say(source[at : found.start()])
@@ -86,6 +111,8 @@ def parse(source: str) -> Page:
             links = max(0, links + (-1 if found["end"] else 1)) if tag == "a" else links
             if tag == "br":
                 line.append(" ")
+            elif "part=" in found["rest"]:
+                mark = next((a or b or c for k, a, b, c in ATTRIBUTE.findall(found["rest"]) if k.lower() == "part"), None)
         elif tag:
             end_block()
             links = 0
@@ -101,15 +128,14 @@ def parse(source: str) -> Page:
                 continue
             words = {w.lower() for k in ("class", "id", "role") for w in NAME.findall(named.get(k, ""))}
             parents.append(stack[-1])
-            features.append([f"tag {tag}", *(f"name {w}" for w in sorted(words))])
+            features.append([f"tag {tag}", *(f"name {w}" for w in sorted(words) if tag not in FRAMES)])
             parts.append(named.get("part"))
             tags.append(tag)
             stack.append(len(parents) - 1)
     say(source[at:])
     end_block()
     for node, length in own.items():
-        if length:
-            features[node].append("links" if 2 * linked[node] > length else "long text" if length > 60 else "short text")
+        features[node].append(reads_as(length, linked[node]))
     return Page(parents, features, parts, blocks)
 
 
@@ -141,7 +167,7 @@ def train(pages: list[str]) -> Potentials:
         return frame, content, aside
 
     return Potentials(
-        {feature: factors(counts) for feature, counts in seen.items()},
+        {feature: factors(counts) for feature, counts in seen.items()} | {f"tag {tag}": (1.0, 0.0, 0.0) for tag in FRAMES},
         [[(pairs[a, k] + SMOOTHING) / (sum(pairs[a, x] for x in every) + 1) for k in every] for a in every],
     )
 
@@ -176,7 +202,7 @@ def content_marginals(page: Page, potentials: Potentials) -> list[float]:
 def main_text(source: str | None, potentials: Potentials) -> str:
     """The blocks of text whose element is more likely content than not, joined by line ends."""
     page = parse(source or "")
-    if len(page.parents) == 1:  # a text without any element is all there is to read
+    if all(own[0].startswith("loose") for own in page.features[1:]):  # a text without any element is all there is to read
         return "\n".join(text for _, text in page.blocks)
     content = content_marginals(page, potentials)
     return "\n".join(text for node, text in page.blocks if content[node] > 0.5)

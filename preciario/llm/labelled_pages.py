@@ -2,7 +2,8 @@
 
 ``part="content"`` marks the article, ``part="aside"`` what doesn't belong to
 it; both hold for everything inside, up to another mark. Elements without a
-mark frame the page. The pages combine the usual names of such elements.
+mark frame the page. A ``span`` marks text that stands directly in the body.
+The pages combine the usual names of such elements.
 """
 
 from __future__ import annotations
@@ -35,6 +36,15 @@ skip hidden
 CONTENT_TAGS = ["article", "main", "article", "section", "div"]
 CONTENT_NAMES = "article content main entry post story text body page document prose".split()
 
+# Pages whose article stands directly in the body, its lines parted by breaks, as old pages have it.
+LOOSE = [
+    f'<html><body>{before}{title}<span part="content">{text}</span><hr>{more}<span part="aside"><a href="/a">First</a> | <a href="/b">Second place</a></span></body></html>'
+    for before in ("", '<span part="aside"><a href="/">Home</a></span><hr>')
+    for title in ("", '<h1 part="content">The title</h1>', '<center part="content"><h2>The title</h2></center>')
+    for text in ("One more line.", "Here a longer text tells, in full sentences, what happened.<br><br>It goes on<br>for several lines.")
+    for more in ("", '<span part="content">One more line.</span><hr>', '<p part="content">Here a paragraph goes on with what the text above began to tell.</p>')
+]
+
 
 def labelled_pages() -> list[str]:
     """One page for each name and tag of what surrounds an article, in turn before, behind and inside it."""
@@ -56,4 +66,4 @@ def labelled_pages() -> list[str]:
         around = [aside if i % 3 == 0 else "", article, aside if i % 3 == 1 else "", FORM if i % 7 == 0 else ""]
         body = usual[0] + "".join(around) + usual[1]
         pages.append(f"<html><body>{'<div id=wrapper>' + body + '</div>' if i % 4 == 0 else body}</body></html>")
-    return pages
+    return pages + LOOSE

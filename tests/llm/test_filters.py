@@ -117,6 +117,25 @@ def test_text_behind_an_empty_drawing_stays():
         assert html_text.main_text(page, potentials) == "Before it.\nBehind it.", drawing
 
 
+def test_text_directly_in_the_body_is_judged_by_itself():
+    potentials = html_text.train(labelled_pages())
+    text = "Long ago some people wrote their pages by hand,<br>and nothing but breaks<br><br>parted the lines of what they had to say."
+    said = " ".join(text.replace("<br>", " ").split())
+    links = '<a href="/">Home</a> | <a href="/next">Next page</a>'
+    nav, footer = '<nav><ul><li><a href="/a">News</a></ul></nav>', "<footer><p>By somebody</p></footer>"
+    for page, found in {
+        f"<html><body bgcolor=white>{text}</body></html>": [said],
+        f"<body>{links}<hr><h1>Title</h1>{text}<hr>{links}</body>": ["Title", said],
+        f"<h1>Title</h1>{text}<p>More.<h2>Part</h2>{text}": ["Title", said, "More.", "Part", said],
+        f"<body class=popup>{nav}{text}{footer}</body>": [said],
+        f"<body>{f'{links}<hr>' * 60}{text}</body>": [said],
+        f"<body>{f'{text}<hr>' * 60}{links}</body>": [said] * 60,
+        f"<body>{nav}<article><p>{text}</article>{links}</body>": [said],
+        "<body>It works!</body>": ["It works!"],
+    }.items():
+        assert html_text.main_text(page, potentials).split("\n") == found, page[:200]
+
+
 def test_marginals_equal_enumeration():
     """Sum-product against the sum over all labellings of a small tree."""
     from itertools import product
