@@ -19,7 +19,8 @@ from xxhash import xxh3_128_hexdigest
 
 from preciario.llm.rows import map_column
 
-GRAM_CHARS, WINDOW_GRAMS = 20, 30
+# Ten shared characters are enough for a shared hash, so half of a text of twenty is found again.
+GRAM_CHARS, WINDOW_GRAMS = 7, 4
 BLOCK = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 

@@ -96,7 +96,7 @@ def test_winnowing_keeps_a_gram_of_every_window():
     chance = random.Random(4)
     text = "".join(chance.choice("abcd é") for _ in range(3000))
     grams, window = plain_winnow(text)
-    hashes, positions = (x.tolist() for x in winnowing.winnow(text))
+    hashes, positions = (x.tolist() for x in winnowing.winnow(text, 20, 30))
     by_gram = {grams[p]: h for h, p in zip(hashes, positions)}
     assert all(by_gram[grams[p]] == h for h, p in zip(hashes, positions))
     assert positions == sorted(set(positions))
@@ -104,7 +104,7 @@ def test_winnowing_keeps_a_gram_of_every_window():
 
 
 def test_ties_go_to_the_rightmost_gram():
-    assert winnowing.winnow("a" * 100)[1].tolist() == list(range(29, 81))
+    assert winnowing.winnow("a" * 100, 20, 30)[1].tolist() == list(range(29, 81))
 
 
 def test_long_texts_are_winnowed_as_one(monkeypatch):
@@ -121,6 +121,17 @@ def test_shared_passages_share_a_hash():
     assert first & second
 
 
+def test_half_copied_short_texts_are_told_from_unrelated_ones(make_docs, stored_docs):
+    chance = random.Random(10)
+    texts = ["".join(chance.choice("abcdefghijklmnop ") for _ in range(n)) for n in range(20, 120)]
+    found = winnowing.compare_edits(make_docs(texts), 3).collect()
+    assert len(found) == len(texts)
+    assert all(r.near_edited > 0 and r.near_next == 0 for r in found)
+    found = [r for r in winnowing.compare_edits(stored_docs, 3).collect() if r.n_chars >= 20]
+    assert all(r.near_edited > 0 for r in found)
+    assert sum(r.near_next for r in found) < 0.02 * len(found)
+
+
 def test_edits_take_from_the_next_document(make_docs, odd_texts):
     texts = odd_texts * 3
     ids = random.Random(9).sample(range(-500, 500), len(texts))
