@@ -39,13 +39,14 @@ def _store(place: fs.FileSystem, path: str, blocks: Iterator[bytes]) -> None:
     place.move(draft, path)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, width: int = 2) -> list[dict]:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> list[dict]:
     """Tokenize ``text`` (null: empty), add ``end_id``, and write the ids in ascending ``doc_id`` order.
 
     ``folder`` is a path or address that all executors reach, ``tokenizer`` a
-    word vocabulary, ``width`` the bytes of an id. Null ids come first; rows
-    with equal ids are ordered by text. Each task writes the part of its range
-    and reports two counts; running sums over those give the parts' bases.
+    word vocabulary, whose largest id decides how wide the stored ones are. Null
+    ids come first; rows with equal ids are ordered by text. Each task writes the
+    part of its range and reports two counts; running sums over those give the
+    parts' bases.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -53,6 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         part = TaskContext.get().partitionId()
         place, base = fs.FileSystem.from_uri(folder)
         tokens, ends, docs = word_tokens(tokenizer), [], []
+        width = 2 if max(tokens.largest, end_id) < 1 << 16 else 4
 
         def blocks() -> Iterator[bytes]:
             at = 0
@@ -69,14 +71,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         _store(place, f"{base}/part-{part:05d}.ends", [np.array(ends, "<i8").tobytes()])
         _store(place, f"{base}/part-{part:05d}.docs", [x.astype("<i8").tobytes() for x in docs])
         if ends:
-            yield pa.RecordBatch.from_pydict({"part": [part], "documents": [len(ends)], "ids": [ends[-1]]})
+            yield pa.RecordBatch.from_pydict({"part": [part], "documents": [len(ends)], "ids": [ends[-1]], "width": [width]})
 
     ordered = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    parts = sorted(map(tuple, ordered.mapInArrow(write, "part long, documents long, ids long").collect()))
+    parts = sorted(map(tuple, ordered.mapInArrow(write, "part long, documents long, ids long, width long").collect()))
     first_document = accumulate((p[1] for p in parts), initial=0)
     first_id = accumulate((p[2] for p in parts), initial=0)
     names = [x.split()[0] for x in PARTS.split(", ")]
-    listed = [dict(zip(names, (*p, d, i, width))) for p, d, i in zip(parts, first_document, first_id)]
+    listed = [dict(zip(names, (*p[:3], d, i, p[3]))) for p, d, i in zip(parts, first_document, first_id)]
     place, base = fs.FileSystem.from_uri(folder)
     place.create_dir(base, recursive=True)
     _store(place, f"{base}/parts.json", [json.dumps(listed).encode()])

@@ -44,6 +44,7 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.largest = max(self.tokenizer.get_vocab().values(), default=0)
         self.letters = byte_letters()
 
     def library(self, text: str) -> bytes:

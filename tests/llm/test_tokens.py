@@ -1,5 +1,6 @@
 """Token ids, token files and token counts against the tokenizers library."""
 
+import json
 import os
 import random
 
@@ -43,6 +44,21 @@ def test_token_files_round_trip_in_order(spark, make_docs, tokenizers_dir, odd_t
     assert len(stored) == 2 * start
 
 
+def test_token_files_hold_ids_beyond_16_bits(spark, make_docs, tokenizers_dir, tmp_path):
+    narrow, path = os.path.join(tokenizers_dir, "word_bpe_49k.json"), tmp_path / "wide.json"
+    with open(narrow, encoding="utf-8") as source:
+        stored = json.load(source)
+    known = library(narrow, ["a"])[0][0]
+    word = next(t for t, i in stored["model"]["vocab"].items() if i == known)
+    stored["model"]["vocab"][word] = 70_000
+    path.write_text(json.dumps(stored), encoding="utf-8")
+    for name, vocabulary, end in (("ids", str(path), 2), ("end", narrow, 70_001)):
+        token_files.write_token_files(make_docs(["a b a"]), str(tmp_path / name), vocabulary, end)
+        found = np.frombuffer(token_files.read_token_files(spark, str(tmp_path / name)).first().ids, "<u4").tolist()
+        assert found == library(vocabulary, ["a b a"])[0] + [end]
+        assert max(found) >= 70_000
+
+
 def test_token_files_of_an_empty_table(spark, make_docs, tokenizers_dir, tmp_path):
     token_files.write_token_files(make_docs([]), str(tmp_path / "ids"), os.path.join(tokenizers_dir, "word_bpe_49k.json"), 2)
     assert token_files.read_token_files(spark, str(tmp_path / "ids")).count() == 0
