@@ -119,6 +119,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def drawn(rows: int, sample: int, seed: int) -> Column:
+    """True for about ``sample`` of so many rows, by a hash of ``doc_id``. All 64 bits of it count, so the share is right for any number of rows."""
+    least = -(1 << 63)
+    return F.xxhash64("doc_id", F.lit(seed)) <= F.lit(least + min((1 << 64) - 1, sample * (1 << 64) // max(rows, 1)))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on good documents (``quality`` 1) and on documents of unknown quality, both outside the held-out fifth.
 
@@ -128,13 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     learnable = F.coalesce(~held_out(), F.lit(False))
     trusted = labels.where((F.col("quality") == 1) & learnable).select("doc_id").distinct()
 
-    def share(rows: DataFrame, seed: int) -> Column:
-        part = min(1.0, sample / max(rows.count(), 1))
-        return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(part * 1_000_000)
-
-    good = trusted.where(share(trusted, 1)).withColumn("good", F.lit(True))  # as many rows as the sample
+    good = trusted.where(drawn(trusted.count(), sample, 1)).withColumn("good", F.lit(True))  # as many rows as the sample
     marked = docs.select("doc_id", "text").where(learnable).join(F.broadcast(good), "doc_id", "left")
-    marked = marked.withColumn("unlabelled", share(docs, 2)).where("good or unlabelled")
+    marked = marked.withColumn("unlabelled", drawn(docs.count(), sample, 2)).where("good or unlabelled")
     rows = map_column(marked, "text", "features array<double>", lambda t: [list(describe(t))], ["good", "unlabelled"]).toArrow()
     features = np.array(rows["features"].to_pylist(), float).reshape(-1, 10)
     good_rows, others = (np.array(rows[c].fill_null(False).to_pylist(), bool) for c in ("good", "unlabelled"))

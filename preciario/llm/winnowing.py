@@ -9,11 +9,13 @@ equals. Two texts that share a passage of at least ``GRAM_CHARS + WINDOW_GRAMS
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -22,6 +24,8 @@ from preciario.llm.rows import map_column
 # Ten shared characters are enough for a shared hash, so half of a text of twenty is found again.
 GRAM_CHARS, WINDOW_GRAMS = 7, 4
 BLOCK = 1 << 16
+# Documents that one task compares with their followers at a time, and the fewest such ranges.
+RANGE_ROWS, MIN_RANGES = 50_000, 200
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -87,29 +91,34 @@ def fingerprints(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return map_column(docs, "text", "hashes array<long>, positions array<long>", work, keep)
 
 
-def with_following(docs: DataFrame, ranges: int) -> DataFrame:
+def with_following(docs: DataFrame, range_rows: int) -> DataFrame:
     """Documents in ranges of descending ``doc_id``, each range ending with the next one's first document.
 
     Columns: ``range``, ``borrowed`` (true for that extra row), ``doc_id``,
     ``text``. After the last range comes the first again. A range's rows are in
-    one partition and in order; null ids come last, equal ids are ordered by text.
+    one partition and in order; null ids come last, equal ids are ordered by
+    text. Ranges have about ``range_rows`` documents, so their number follows
+    the table's size; only their bounds pass through the driver.
     """
-    docs = docs.select("doc_id", "text")
-    cuts = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))))
-    above = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda c: c > F.col("doc_id"))) if cuts else F.lit(0)
-    placed = docs.withColumn("range", F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(above))
-    firsts = placed.groupBy("range").agg(F.max("doc_id").alias("first")).orderBy("range").collect()  # a row for each range
-    before = {row["first"]: firsts[i - 1]["range"] for i, row in enumerate(firsts)}
+    docs = docs.select("doc_id", "text").withColumn("number", F.col("doc_id").cast("double"))
+    ranges = max(MIN_RANGES, docs.count() // range_rows)
+    cuts = docs.approxQuantile("number", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
+    bounds = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    # Null ids get the bucket after all others.
+    placed = Bucketizer(splits=bounds, inputCol="number", outputCol="bucket", handleInvalid="keep").transform(docs)
+    placed = placed.withColumn("range", F.when(F.col("bucket") < len(bounds) - 1, len(bounds) - 1 - F.col("bucket")).otherwise(len(bounds)).cast("int"))
+    # One row for each range: its first document's id, and the range before it, to which that document is lent.
+    firsts = placed.groupBy("range").agg(F.max("doc_id").alias("first"))
+    before = F.lag("range").over(Window.orderBy("range"))
+    firsts = firsts.select("first", F.coalesce(before, F.max("range").over(Window.partitionBy())).alias("lent"))
+    met = placed.join(F.broadcast(firsts), F.col("doc_id").eqNullSafe(F.col("first")), "left")
     own = F.struct("range", F.lit(False).alias("borrowed"))
-    lent = F.lit(None).cast("int")
-    for first, earlier in before.items():
-        lent = F.when(F.col("doc_id").eqNullSafe(F.lit(first)), earlier).otherwise(lent)
-    lent = F.when(lent.isNotNull(), F.array(own, F.struct(lent.alias("range"), F.lit(True).alias("borrowed")))).otherwise(F.array(own))
-    spread = placed.select(F.explode(lent).alias("at"), "doc_id", "text").select("at.*", "doc_id", "text")
+    places = F.when(F.col("lent").isNotNull(), F.array(own, F.struct(F.col("lent").alias("range"), F.lit(True).alias("borrowed")))).otherwise(F.array(own))
+    spread = met.select(F.explode(places).alias("at"), "doc_id", "text").select("at.*", "doc_id", "text")
     return spread.repartition("range").sortWithinPartitions("range", "borrowed", F.desc_nulls_last("doc_id"), "text")
 
 
-def compare_edits(docs: DataFrame, ranges: int = 200) -> DataFrame:
+def compare_edits(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Each document's fingerprint beside that of an edited text and of the next document.
 
     The edit replaces the second half by the beginning of the next document in
@@ -139,4 +148,4 @@ def compare_edits(docs: DataFrame, ranges: int = 200) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    return with_following(docs, ranges).mapInArrow(compare, schema)
+    return with_following(docs, range_rows).mapInArrow(compare, schema)

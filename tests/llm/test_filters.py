@@ -64,6 +64,13 @@ def test_classifier_without_labels_or_texts(make_docs, spark):
     assert quality.keep_good(make_docs([]), quality.train(make_docs([]), labels)).count() == 0
 
 
+def test_a_tiny_share_still_draws_documents(spark):
+    docs = spark.range(20_000_000).withColumnRenamed("id", "doc_id")
+    # As if these were part of a table of 4e13 documents, of which 20 million are wanted.
+    assert 2 <= docs.where(quality.drawn(40_000_000_000_000, 20_000_000, 2)).count() <= 30
+    assert docs.limit(9).where(quality.drawn(9, 20_000, 1)).count() == 9
+
+
 RULES = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"), urls.Rule("block", "Example.com", "/de/"), urls.Rule("allow", "org", "/fr/")]
 
 
@@ -75,21 +82,30 @@ def plain_verdict(url):
     return host, path, best.verdict if best else "allow"
 
 
-def test_url_rules_equal_plain_matching(spark):
+def test_url_rules_equal_plain_matching(spark, monkeypatch):
     chance = random.Random(2)
     hosts, paths = ["a.example.net", "EXAMPLE.com", "notexample.com", "x.org", "net", "", "b.net.", "a.com:80"], ["", "/", "/en/1", "/en", "/de/?q", "/fr/x#y", "?a://b/", "//en/"]
     given = [None, "", "no address"] + [f"http{chance.choice(['', 's'])}://{h}{p}" for h in hosts for p in paths]
     pages = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
     found = urls.judge_urls(pages, RULES).orderBy("page_id").collect()
     assert [(r.host, r.path, r.verdict) for r in found] == [plain_verdict(u) for u in given]
+    # A list too long for a trie is joined, with the same result.
+    monkeypatch.setattr(urls, "TRIE_RULES", 3)
+    assert urls.judge_urls(pages, RULES).orderBy("page_id").collect() == found
+
+
+def test_a_million_rules(spark):
+    numbers = spark.range(1_000_000)
+    rules_table = numbers.selectExpr("if(id % 2 = 0, 'block', 'allow') verdict", "concat('h', id, '.com') host", "'/' path")
+    pages = spark.createDataFrame([(7, "http://a.h7.com/x"), (8, "http://h8.com/"), (9, "http://h.com/"), (10, None), (8, "http://h8.com/")], "host long, url string")
+    found = urls.judge_by_table(pages.withColumnRenamed("host", "page_id"), rules_table).collect()
+    assert sorted((r.page_id, r.rule, r.verdict) for r in found if r.rule) == [(7, "h7.com/", "allow"), (8, "h8.com/", "block"), (8, "h8.com/", "block")]
+    assert sorted(r.page_id for r in found if not r.rule) == [9, 10]
 
 
-def test_blocking_wins_a_tie_and_lists_are_bounded(monkeypatch):
+def test_blocking_wins_a_tie():
     both = [urls.Rule("block", "a.com"), urls.Rule("allow", "a.com")]
     assert {urls.match(urls.build_trie(r), "a.com", "/").verdict for r in (both, both[::-1])} == {"block"}
-    monkeypatch.setattr(urls, "MAX_RULES", 1)
-    with pytest.raises(ValueError):
-        urls.build_trie(both)
 
 
 # A made-up page with what surrounds an article, tags left open, and character references.
