@@ -48,10 +48,10 @@ def next_version(spark: SparkSession, *roots: str) -> int:
     return max((n for root in roots for n in versions(spark, root, committed=False)), default=0) + 1
 
 
-def publish(df: DataFrame, root: str, version: int | None = None) -> str:
+def publish(df: DataFrame, root: str, version: int | None = None, divided_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next version of ``root``, or as the given one, and return its path."""
     path = f"{root}/version={version or next_version(df.sparkSession, root)}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*divided_by).parquet(path)
     return path
 
 

@@ -16,7 +16,7 @@ from preciario.functions.items import string_array, string_map
 from preciario.functions.text import trim_unicode
 from preciario.operators.ordering import rank_by_unique_key
 
-_BOM = "\ufeff"
+BOM = "\ufeff"
 
 
 class NoAcceptedFiles(RuntimeError):
@@ -34,7 +34,7 @@ def validate_survey_headers(
     ranks files by name in code-point order among all files, the order in
     which files are applied to the catalog.
     """
-    header = F.regexp_replace(F.col("header_line"), "^" + _BOM, "")
+    header = F.regexp_replace(F.col("header_line"), "^" + BOM, "")
     names = F.transform(F.split(header, ","), lambda n: trim_unicode(n))
     mapped = F.array_compact(F.transform(names, lambda n: F.try_element_at(string_map(header_aliases), n)))
     missing = F.filter(string_array(sorted(required)), lambda r: ~F.array_contains(mapped, r))
