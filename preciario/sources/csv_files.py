@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from preciario import rules
 from preciario.functions.text import trim_unicode
 from preciario.session import settle
+from preciario.sources import snapshots
 from preciario.sources.surveys import BOM, require_accepted, validate_survey_headers
 
 # Cell texts that stand for no value, beside the empty one.
@@ -37,7 +38,7 @@ def file_name() -> Column:
 
 def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """``source_file, path, header_line`` and ``readable`` (valid UTF-8) of every file in the folder, empty ones too."""
-    files = spark.read.format("binaryFile").load(folder).select("path", F.element_at(F.split("path", "/"), -1).alias("source_file"))
+    files = spark.createDataFrame([(path, path.rsplit("/", 1)[1]) for path in snapshots.file_paths(spark, folder)], "path string, source_file string")
     text = spark.read.text(folder).select(file_name().alias("source_file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"), "value")
     checked = text.groupBy("source_file").agg(F.min_by("value", F.struct("block", "id")).alias("header_line"), F.bool_and(F.is_valid_utf8("value")).alias("readable"))
     return files.join(checked, "source_file", "left").select("source_file", "path", F.coalesce("header_line", F.lit("")).alias("header_line"), F.coalesce("readable", F.lit(True)).alias("readable"))

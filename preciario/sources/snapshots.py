@@ -75,6 +75,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def file_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files directly in a folder, without hidden ones, which Spark doesn't read either."""
+    fs, p = _fs(spark, folder)
+    found = [status.getPath() for status in fs.listStatus(p) if status.isFile()]
+    return sorted(path.toString() for path in found if path.getName()[0] not in "._")
+
+
 def new_work_root(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the session's shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
