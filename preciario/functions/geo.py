@@ -29,7 +29,7 @@ def haversine_m(lat1, lon1, lat2, lon2, earth_radius_m: float = rules.EARTH_RADI
     s_lat = F.sin((p2 - p1) / 2)
     s_lon = F.sin(F.radians(_col(lon2) - _col(lon1)) / 2)
     a = s_lat * s_lat + F.cos(p1) * F.cos(p2) * s_lon * s_lon
-    return F.lit(2.0 * earth_radius_m) * F.asin(F.sqrt(a))
+    return F.lit(2.0 * earth_radius_m) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
 
 
 def valid_point(lon, lat) -> Column:

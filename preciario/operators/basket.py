@@ -98,10 +98,21 @@ def plan_baskets(
     pairs = near.join(parsed, "request_id")
     store_terms = pairs.select(*STORE, "term").distinct()
     best = cheapest_per_store_term(store_terms, docs)
-    lines = pairs.join(best, [*STORE, "term"], "left").withColumns({
+    lines = matched_lines(pairs, best, [*STORE, "term"])
+    priced = priced_stores(lines, settings)
+    return BasketPlan(stores, within, near, parsed, pairs, best, lines, priced, rank_stores(priced), unpriceable_requests(priced))
+
+
+def matched_lines(pairs: DataFrame, best: DataFrame, on: list[str]) -> DataFrame:
+    """Every item in every nearby store, with its cheapest document there and what the line costs."""
+    return pairs.join(best, on, "left").withColumns({
         "product": F.col("producto"),
         "line_total": F.when(F.col("doc_id").isNotNull(), line_total(F.col("unit_price"), F.col("quantity"))),
     })
+
+
+def priced_stores(lines: DataFrame, settings: BasketSettings = BasketSettings()) -> DataFrame:
+    """The list's costs in each store that has one of its items; ``too_large`` marks requests to set aside."""
     matched = F.col("doc_id").isNotNull()
     per_store = lines.groupBy("request_id", *STORE, "distance_m", "chain", "address").agg(
         F.count_if(matched).cast("int").alias("n_found"),
@@ -121,8 +132,7 @@ def plan_baskets(
     # A barcode or phone number read as a quantity gives amounts beyond any
     # price list. Such a request is set aside whole; all others are quoted.
     too_large = F.max(F.col("trip_total").isNull()).over(Window.partitionBy("request_id"))
-    priced = costed.withColumn("too_large", too_large)
-    return BasketPlan(stores, within, near, parsed, pairs, best, lines, priced, rank_stores(priced), unpriceable_requests(priced))
+    return costed.withColumn("too_large", too_large)
 
 
 def rank_stores(priced: DataFrame) -> DataFrame:

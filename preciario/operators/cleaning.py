@@ -17,7 +17,7 @@ so the three always agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from preciario import rules
@@ -216,15 +216,16 @@ def clean_price_rows(
     return with_search_name(kept) if named else kept
 
 
-def reduce_to_store_product(clean: DataFrame, file_order: tuple[str, ...] = ("source_file",)) -> DataFrame:
-    """One row per store coordinate and product: the winner's whole row.
+def reduce_to_store_product(
+    clean: DataFrame, file_order: tuple[str, ...] = ("source_file",), keys: tuple[str, ...] = ("lat", "lon", "product")
+) -> DataFrame:
+    """One row per store coordinate and product, or other ``keys``: the winner's whole row.
 
     The later file by ``file_order`` wins, then the later observation (missing
     dates latest), then the later line. Other brands and presentations of the
     product at that store vanish, as in the stored catalog, whose documents
     are keyed by store and product.
     """
-    keys = ["lat", "lon", "product"]
     payload = [c for c in clean.columns if c not in keys]
     winner = F.struct(*file_order, F.col("observed_at").isNull(), "observed_at", "row_seq")
     reduced = clean.groupBy(*keys).agg(F.max_by(F.struct(*payload), winner).alias("_w"))
@@ -232,8 +233,13 @@ def reduce_to_store_product(clean: DataFrame, file_order: tuple[str, ...] = ("so
     return out if "search_name" in out.columns else with_search_name(out)
 
 
-def as_catalog_documents(reduced: DataFrame) -> DataFrame:
-    """Catalog document fields, with a GeoJSON point (longitude first)."""
+def source_line_id() -> Column:
+    """A document id made from the survey line that the document comes from."""
+    return F.concat_ws("-", F.col("file_seq").cast("string"), F.col("row_seq").cast("string"))
+
+
+def as_catalog_documents(reduced: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Catalog document fields, with a GeoJSON point (longitude first), and the columns ``keep``."""
     return reduced.select(
         F.col("chain").alias("cadena"),
         F.col("product").alias("producto"),
@@ -247,6 +253,7 @@ def as_catalog_documents(reduced: DataFrame) -> DataFrame:
         F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("location"),
         "file_seq",
         "row_seq",
+        *keep,
     )
 
 

@@ -57,7 +57,7 @@ def text_matches(text: Column, stems: Column, exclusions: Column) -> Column:
     return F.coalesce(text.isNotNull() & all_found & ~excluded, F.lit(False))
 
 
-def priced_documents(docs: DataFrame) -> DataFrame:
+def priced_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents that can be quoted: a two-element point and a positive price."""
     keyed = with_store_key(docs)
     price = F.col("precio")
@@ -65,6 +65,7 @@ def priced_documents(docs: DataFrame) -> DataFrame:
         *STORE, "doc_id", "producto", "nombre_simplificado", "precio",
         F.lower("producto").alias("_product_text"),
         F.lower("nombre_simplificado").alias("_name_text"),
+        *keep,
     )
 
 
@@ -91,27 +92,34 @@ def matching_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
     return candidates.where(text_matches(F.col("text"), F.col("stems"), F.col("exclusions"))).select("term", "use_product", "text")
 
 
-def cheapest_per_store_term(store_terms: DataFrame, docs: DataFrame) -> DataFrame:
-    """The cheapest matching document for each distinct (store, term).
+def text_offers(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The cheapest document of each store and text, ``_offer``, for both searched fields; apart by the columns ``keep``.
 
-    ``store_terms`` holds distinct ``store_lon, store_lat, term``. Ties on price
-    go to ``producto``, then ``nombre_simplificado``, then ``doc_id``. Each
-    store's documents are first reduced to the cheapest of each text; the
-    matching terms are then joined to the texts, not tested in every store.
+    Ties on price go to ``producto``, then ``nombre_simplificado``, then ``doc_id``.
     """
     fields = F.array(
         F.struct(F.lit(True).alias("use_product"), F.col("_product_text").alias("text")),
         F.struct(F.lit(False).alias("use_product"), F.col("_name_text").alias("text")),
     )
     order = F.struct("precio", "producto", "nombre_simplificado", "doc_id")
-    offers = (
-        priced_documents(docs)
-        .select(*STORE, order.alias("_offer"), F.explode(fields).alias("_field"))
-        .select(*STORE, "_offer", "_field.*")
+    return (
+        priced_documents(docs, keep)
+        .select(*STORE, *keep, order.alias("_offer"), F.explode(fields).alias("_field"))
+        .select(*STORE, *keep, "_offer", "_field.*")
         .where(F.col("text").isNotNull())
-        .groupBy(*STORE, "use_product", "text")
+        .groupBy(*STORE, *keep, "use_product", "text")
         .agg(F.min("_offer").alias("_offer"))
     )
+
+
+def cheapest_per_store_term(store_terms: DataFrame, docs: DataFrame) -> DataFrame:
+    """The cheapest matching document for each distinct (store, term).
+
+    ``store_terms`` holds distinct ``store_lon, store_lat, term``. Each store's
+    documents are first reduced to the cheapest of each text; the matching terms
+    are then joined to the texts, not tested in every store.
+    """
+    offers = text_offers(docs)
     hits = matching_texts(store_terms.select("term").distinct(), offers.select("use_product", "text").distinct())
     best = (
         offers.join(hits, ["use_product", "text"])
@@ -119,9 +127,9 @@ def cheapest_per_store_term(store_terms: DataFrame, docs: DataFrame) -> DataFram
         .agg(F.min("_offer").alias("_best"))
         .join(store_terms, [*STORE, "term"], "left_semi")
     )
-    return best.select(
-        *STORE, "term",
-        F.col("_best.doc_id").alias("doc_id"),
-        F.col("_best.producto").alias("producto"),
-        F.col("_best.precio").alias("unit_price"),
-    )
+    return best.select(*STORE, "term", *best_fields())
+
+
+def best_fields() -> list[Column]:
+    """What a basket needs of the cheapest document, ``_best``."""
+    return [F.col("_best.doc_id"), F.col("_best.producto"), F.col("_best.precio").alias("unit_price")]

@@ -521,9 +521,7 @@ def predict_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fresh_catalog_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rebuilt catalog as documents, each id made from its source line."""
-    rebuilt = build_catalog_full_refresh(spark, tables_dir)
-    doc_id = F.concat_ws("-", F.col("file_seq").cast("string"), F.col("row_seq").cast("string"))
-    return rebuilt.withColumn("doc_id", doc_id)
+    return build_catalog_full_refresh(spark, tables_dir).withColumn("doc_id", cleaning.source_line_id())
 
 
 def quote_on_fresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
