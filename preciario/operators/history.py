@@ -65,3 +65,24 @@ def monthly_price_change(observed: DataFrame) -> DataFrame:
     return steps.groupBy("chain", "month").agg(
         F.count("*").alias("articles"), F.exp(F.avg(F.ln(F.col("price") / F.col("old_price")))).alias("ratio")
     )
+
+
+def price_shifts(history: DataFrame, deliveries: int = 2, factor: str = "1.1") -> DataFrame:
+    """Deliveries at which a store's price of an article moved for good.
+
+    ``history`` is the result of ``price_change_history``. All prices of the last
+    ``deliveries`` before must differ by ``factor`` from all of as many from this
+    one on, so a single odd price is no shift. Compared as decimals.
+    """
+    turn = Window.partitionBy(*ARTICLE).orderBy("delivered_at", "source_file")
+    sides = {"before": turn.rowsBetween(-deliveries, -1), "after": turn.rowsBetween(0, deliveries - 1)}
+    priced = history.withColumn("exact", F.col("price").try_cast("decimal(20,8)"))
+    seen = priced.withColumns({f"{side}_{what}": getattr(F, what)("exact").over(rows) for side, rows in sides.items() for what in ("min", "max", "sum", "count")})
+    full = seen.where((F.col("before_count") == deliveries) & (F.col("after_count") == deliveries))
+    least = F.lit(factor).cast("decimal(6,4)")
+    direction = F.when(F.col("after_min") >= F.col("before_max") * least, "up").when(F.col("before_min") >= F.col("after_max") * least, "down")
+    return full.withColumn("direction", direction).where("direction is not null").select(
+        *ARTICLE, "source_file", "delivered_at", "direction",
+        *[(F.col(f"{side}_sum").cast("double") / deliveries).alias(f"{side}_price") for side in sides],
+        (F.col("after_sum") / F.col("before_sum")).cast("double").alias("ratio"),
+    )

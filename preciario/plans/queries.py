@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.functions import items as items_fn
-from preciario.operators import basket, cleaning, correction, demand, history, merge, packs, quality, report, search, store_points, stores, trips
+from preciario.operators import basket, cleaning, correction, demand, history, merge, nearest, packs, quality, report, search, store_points, stores, trips
 from preciario.session import settle
 from preciario.sources import replies as reply_src
 from preciario.sources import requests as request_src
@@ -93,6 +93,11 @@ def requests_without_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores.requests_without_stores(requests, within, request_src.request_items(requests))
 
 
+def nearest_store_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest store of every request that has none in range, and what the trip costs."""
+    return nearest.nearest_store_out_of_range(requests_without_stores(spark, tables_dir), store_directory(spark, tables_dir))
+
+
 def store_product_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct products of every store."""
     return stores.store_product_list(_docs(spark, tables_dir))
@@ -254,6 +259,11 @@ def monthly_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_price_change(history.observations(_tagged(spark, tables_dir)))
 
 
+def price_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasting jumps and drops in the prices of each store's products."""
+    return history.price_shifts(price_change_history(spark, tables_dir))
+
+
 def unify_store_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which coordinates of the rebuilt catalog are one physical store."""
     return store_points.unify_store_points(build_catalog_full_refresh(spark, tables_dir))

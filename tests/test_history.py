@@ -50,3 +50,21 @@ def test_monthly_change_is_a_geometric_mean(observed):
     found = history.monthly_price_change(observed).collect()
     assert [(r.chain, r.month, r.articles) for r in found] == [("m", date(2024, 2, 1), 2)]
     assert found[0].ratio == pytest.approx(1.0)  # one price doubles, the other halves
+
+
+def series(spark, *prices):
+    rows = [(f"f{i:02}", datetime(2024, 1, 1 + i), float(p)) for i, p in enumerate(prices)]
+    return spark.createDataFrame(rows, "source_file string, delivered_at timestamp, price double").selectExpr("*", "1d as lat", "2d as lon", "'p' as product", "'' as brand", "'' as presentation")
+
+
+def test_lasting_shifts_only(spark):
+    def found(*prices):
+        return [(r.source_file, r.direction, r.before_price, r.after_price) for r in history.price_shifts(series(spark, *prices)).orderBy("source_file").collect()]
+
+    assert found(3.0, 3.0, 3.3, 3.3, 3.3) == [("f02", "up", 3.0, 3.3)]
+    assert found(10, 10, 10, 99, 10, 10, 10) == []
+    assert found(10, 10, 5, 4) == [("f02", "down", 10.0, 4.5)]
+    assert found(10, 10, 12, 15, 15) == [("f02", "up", 10.0, 13.5), ("f03", "up", 11.0, 15.0)]
+    assert found(10, 20, 20) == [] and found(10, 10, 10.99, 10.99) == []
+    ratio = history.price_shifts(series(spark, 3.0, 3.0, 3.3, 3.3)).first().ratio
+    assert ratio >= 1.1
