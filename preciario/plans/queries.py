@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preciario.functions import items as items_fn
-from preciario.operators import basket, cleaning, correction, demand, history, merge, nearest, packs, quality, report, search, store_points, stores, trips
+from preciario.operators import basket, cleaning, correction, demand, history, merge, nearest, packs, quality, ranked_search, report, search, store_points, stores, trips
 from preciario.session import settle
 from preciario.sources import replies as reply_src
 from preciario.sources import requests as request_src
@@ -371,6 +371,11 @@ def keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.keyword_search(spark, _docs(spark, tables_dir), KEYWORD_PHRASES)
 
 
+def ranked_product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most relevant catalog names for every term that shoppers search."""
+    return ranked_search.ranked_product_search(basket.parse_items(request_items(spark, tables_dir)), _docs(spark, tables_dir))
+
+
 def phonetic_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spelling-tolerant search for commonly misspelled words."""
     return search.phonetic_search(_docs(spark, tables_dir), PHONETIC_TERMS)
