@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from preciario.functions.text import trim_unicode
 
 # Decimal text accepted as a coordinate inside a JSON string.
-COORDINATE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+COORDINATE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# Written behind a text to see whether the parser gets past it.
+_END = "\x01end"
 
 
 def _is_json_number(v: Column) -> Column:
@@ -31,16 +33,19 @@ def _coordinate(v: Column) -> tuple[Column, Column]:
     return F.coalesce(valid, F.lit(False)), value
 
 
-def is_json_object(text: Column) -> tuple[Column, Column]:
-    """(parsed variant, True when the text is one complete JSON object)."""
-    v = F.try_parse_json(text)
-    trimmed = trim_unicode(text)
-    # The parser stops after the first value. Inside an array and inside an
-    # object, only a text without anything behind that value can be read.
-    alone = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))).isNotNull()
-    alone &= F.try_parse_json(F.concat(F.lit('{"_":'), trimmed, F.lit("}"))).isNotNull()
-    ok = F.schema_of_variant(v).startswith("OBJECT") & trimmed.startswith("{") & alone
-    return v, F.coalesce(ok, F.lit(False))
+def parse_objects(df: DataFrame, text: Column) -> DataFrame:
+    """Adds ``v``, the parsed text, and ``is_object``, true when the text is one complete JSON object.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array, with a mark as the second: anything else behind the
+    object would take the mark's place. Of a repeated key the last value counts;
+    Spark refuses such objects unless the session says otherwise.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0001end"]')))
+    parsed = df.withColumn("_both", both).select("*", F.try_variant_get("_both", "$[0]", "variant").alias("v"), (F.try_variant_get("_both", "$[1]", "string") == _END).alias("_alone"))
+    ok = F.col("_alone") & F.schema_of_variant("v").startswith("OBJECT")
+    return parsed.withColumn("is_object", F.coalesce(ok, F.lit(False))).drop("_both", "_alone")
 
 
 def string_array_of(v: Column) -> tuple[Column, Column]:
@@ -60,9 +65,7 @@ def read_cart_requests(cart_requests: DataFrame) -> DataFrame:
     """
     # Parse each body once; the projections below read typed parts of the
     # parsed value instead of parsing the text again for every column.
-    v, is_object = is_json_object(F.col("body"))
-    parsed = cart_requests.select("request_id", "received_at", v.alias("v"), is_object.alias("is_object"))
-    parts = parsed.select(
+    parts = parse_objects(cart_requests.select("request_id", "received_at", "body"), F.col("body")).select(
         "request_id", "received_at", "is_object",
         F.variant_get(F.col("v"), "$.ubicacion_usuario", "variant").alias("loc"),
         F.variant_get(F.col("v"), "$.ubicacion_usuario.latitud", "variant").alias("lat_v"),

@@ -6,8 +6,9 @@ from preciario.functions.items import front_quantity
 from preciario.operators.matching import parse_items
 
 CASES = [
-    ("7 litros de aceite patrona", 7.0, "aceite patrona", ["aceite", "patrona"]),
-    ("3 kg de cebolla", 3.0, "cebolla", ["cebolla"]),
+    ("1.25lt agua", 1.25, "agua", ["agua"]),
+    ("3*pan", 3.0, "pan", ["pan"]),
+    ("4 cajas te verde", 4.0, "cajas te verde", ["caja", "verde"]),
     ("500gr jamón", 0.5, "jamon", ["jamon"]),
     ("2 lb queso", 0.9072, "queso", ["queso"]),
     ("8 oz crema", 8 * 0.02835, "crema", ["crema"]),

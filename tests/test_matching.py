@@ -19,8 +19,8 @@ def matches(spark, term_text, name, use_product_name=None):
 @pytest.mark.parametrize(
     "term, name, expected",
     [
-        ("aceite patrona", "patrona botella de aceite mixto 900 ml", True),
-        ("aceite patrona", "aceite mixto 900 ml", False),
+        ("verde uva", "racimo de uvas verdes", True),
+        ("verde uva", "uva roja", False),
         ("crema", "crema dental", False),
         ("crema dental", "crema dental", True),
         ("sal", "salsa", False),

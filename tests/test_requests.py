@@ -18,6 +18,9 @@ BODIES = [
     ('{"ubicacion_usuario": {"latitud": 1, "longitud": 2}, "productos": "pan"}', "bad_type"),
     ('{"ubicacion_usuario": {"latitud": 1, "longitud": 2}, "productos": ["pan"', "malformed_json"),
     ('[1, 2]', "malformed_json"),
+    ('{"ubicacion_usuario": {"latitud": 9, "latitud": 1, "longitud": 2}, "productos": ["sal"], "productos": []}', None),
+    ('{"ubicacion_usuario": {"latitud": "19.4\\n", "longitud": 2}, "productos": []}', "bad_type"),
+    (None, "malformed_json"),
 ]
 
 
@@ -38,6 +41,7 @@ def test_reasons(decoded):
         assert got[i]["reason"] == reason, BODIES[i]
         assert got[i]["valid"] is (reason is None)
     assert got[1]["lat"] == 19.4 and got[1]["items"] == []
+    assert got[11]["lat"] == 1 and got[11]["items"] == []  # the last of two equal keys counts
     assert got[0]["items"] == ["Leche, Huevo", " PAN ", ""]
 
 
@@ -57,6 +61,7 @@ def test_replies(spark):
         (5, "foto", None, None),
         (6, "foto", '{"productos": ["LECHE"], "nota": 1}', None),
         (7, "correccion", '{"productos": ["a", 3]}', "a"),
+        (8, "foto", '{"productos": ["a"], "productos": ["b"]}', None),
     ]
     df = spark.createDataFrame(rows, "reply_id long, kind string, reply_text string, source_text string")
     df = df.selectExpr("*", "0.0 AS latitud", "0.0 AS longitud")
@@ -69,6 +74,7 @@ def test_replies(spark):
         5: ("rejected", None),
         6: ("parsed", ["leche"]),
         7: ("fallback", ["a"]),
+        8: ("parsed", ["b"]),
     }
 
 

@@ -30,8 +30,8 @@ def test_repair_text(spark, raw, expected):
 @pytest.mark.parametrize(
     "product, presentation, brand, expected",
     [
-        (" GALLETA   SALADA 4X ", None, None, "galleta salada 4x"),
-        ("Jabón [neutro] (30 barras)", None, None, "jabon neutro 30 barras"),
+        ("\tARROZ\n INTEGRAL ", None, None, "arroz integral"),
+        ("Té {negro} <en hojas>", None, None, "te negro en hojas"),
         ("Agua 1.5 L", None, None, "agua 15"),
         ("ATéN EN AGUA", "LATA 140 GR.", "DON AURELIO", "atun en agua lata 140 gr don aurelio"),
         ("Piña ¿Miel? 🍍", "", None, "pina miel"),
