@@ -33,9 +33,10 @@ def predict_missing_category(price_rows: DataFrame, features: int = 1 << 16) ->
     smaller). Others get the prediction of a multinomial naive Bayes model
     over the words of the product name, fitted on labelled (product,
     category) pairs weighted by their line counts, so training reads the
-    aggregated pairs rather than every line.
+    aggregated pairs rather than every line. Copies of a line count once. When
+    no line has a category, every prediction is null.
     """
-    lines = price_rows.where(F.col("producto").isNotNull()).select(
+    lines = price_rows.dropDuplicates(["source_file", "line_no"]).where(F.col("producto").isNotNull()).select(
         repair_text("producto").alias("product"),
         F.upper(trim_unicode("categoria")).alias("label"),
         F.col("categoria").isNull().alias("unlabelled"),
@@ -44,6 +45,8 @@ def predict_missing_category(price_rows: DataFrame, features: int = 1 << 16) ->
     majority = pairs.groupBy("product").agg(F.min_by("label", F.struct(-F.col("lines"), F.col("label"))).alias("majority"))
     wanted = lines.where(F.col("unlabelled")).select("product").distinct()
 
+    if pairs.isEmpty():
+        return wanted.select("product", F.lit(None).cast("string").alias("predicted"))
     training = pairs.select("product", "label", F.col("lines").cast("double").alias("weight"))
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc").fit(training)
     tokenizer = RegexTokenizer(inputCol="product", outputCol="words", pattern=r"\s+")
