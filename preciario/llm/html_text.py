@@ -3,8 +3,8 @@
 Each element is part of the page's frame, of its content, or of something aside
 from it (menus, adverts, comments). How likely an element's tag, names and text
 are for each of the three, and how likely a child's kind is given its parent's,
-is learned from labelled pages. Text directly in the body is judged like an
-element of its own, as the article itself may stand there. Messages passed up
+is learned from labelled pages. Text directly in the body, or beside a menu or
+footer, is judged like an element of its own, as the article itself may stand there. Messages passed up
 and down the tree (sum-product) then give each element's probability of being
 content, with all the evidence of the page in it.
 """
@@ -40,6 +40,9 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 EMPTY = set("area base col embed hr link meta param source track".split())
 # Elements that always frame a page, whatever stands in them.
 FRAMES = {"page", "html", "body"}
+# Elements that show that the one around them frames the page.
+FRAMED = {"nav", "footer"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements whose text a page never shows as text.
 UNSEEN = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I) for tag in "script style title textarea noscript iframe template svg math object video audio canvas".split()}
 # Of those, the ones that a slash at the tag's end leaves empty, and such an end. A slash in an unquoted value belongs to the value.
@@ -52,7 +55,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 class Page(NamedTuple):
     """Elements in page order, each after its parent, and the text blocks with the element they stand in.
 
-    A block directly in one of ``FRAMES`` has an element of its own, with a "loose" feature only.
+    A block directly in one of ``FRAMES``, or beside one of ``FRAMED``, has an
+    element of its own, with a "loose" feature only.
     """
 
     parents: list[int]
@@ -68,26 +72,30 @@ def reads_as(length: int, linked: int) -> str:
 def parse(source: str) -> Page:
     """The page's tree, for any input: unclosed, misplaced and cut-off tags included."""
     parents, features, parts, blocks = [-1], [["tag page"]], [None], []
-    tags, stack, line = ["page"], [0], []
+    tags, stack, line, read = ["page"], [0], [], []
     linked, own = Counter(), Counter()
     links = at = length = in_links = 0
     mark = None
 
+    def add_loose(above: int, kind: str, part: str | None) -> int:
+        parents.append(above)
+        features.append([f"loose {kind}"])
+        parts.append(part)
+        tags.append("")
+        return len(parents) - 1
+
     def end_block() -> None:
         nonlocal length, in_links, mark
         text = " ".join(html.unescape("".join(line)).split())
         node = stack[-1]
         if text and tags[node] in FRAMES:
-            parents.append(node)
-            features.append([f"loose {reads_as(length, in_links)}"])
-            parts.append(mark)
-            tags.append("")
-            node = len(parents) - 1
+            node = add_loose(node, reads_as(length, in_links), mark)
         elif length:
             own[node] += length
             linked[node] += in_links
         if text:
             blocks.append((node, text))
+            read.append(reads_as(length, in_links))
         line.clear()
         length = in_links = 0
         mark = None
@@ -126,14 +134,23 @@ def parse(source: str) -> Page:
             named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(found["rest"])}
             if tag in EMPTY:
                 continue
-            words = {w.lower() for k in ("class", "id", "role") for w in NAME.findall(named.get(k, ""))}
+            signs = {f"name {w.lower()}" for k in ("class", "role") for w in NAME.findall(named.get(k, ""))}
+            # Sites make the ids of headings and of an article's sections from their titles, so these are ordinary words.
+            if tag not in HEADINGS:
+                sign = "section" if tag == "section" and "article" in (tags[i] for i in stack) else "name"
+                signs |= {f"{sign} {w.lower()}" for w in NAME.findall(named.get("id", ""))}
             parents.append(stack[-1])
-            features.append([f"tag {tag}", *(f"name {w}" for w in sorted(words) if tag not in FRAMES)])
+            features.append([f"tag {tag}", *(sorted(signs) if tag not in FRAMES else [])])
             parts.append(named.get("part"))
             tags.append(tag)
             stack.append(len(parents) - 1)
     say(source[at:])
     end_block()
+    framing = {parents[node] for node, tag in enumerate(tags) if tag in FRAMED}
+    for i, (node, text) in enumerate(blocks):
+        if node in framing:
+            own.pop(node, None)
+            blocks[i] = add_loose(node, read[i], None), text
     for node, length in own.items():
         features[node].append(reads_as(length, linked[node]))
     return Page(parents, features, parts, blocks)

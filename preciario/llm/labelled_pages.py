@@ -33,6 +33,8 @@ newsletter subscribe subscription signup login register search form contact ad a
 sponsored promo promotion comment comments commentlist respond reply replies discussion disqus feedback reviews tags author byline print
 skip hidden
 """.split()
+# Ids that even a section inside an article has for its readers' comments only.
+COMMENT_IDS = "comments commentlist respond reply replies discussion disqus".split()
 CONTENT_TAGS = ["article", "main", "article", "section", "div"]
 CONTENT_NAMES = "article content main entry post story text body page document prose".split()
 
@@ -66,4 +68,6 @@ def labelled_pages() -> list[str]:
         around = [aside if i % 3 == 0 else "", article, aside if i % 3 == 1 else "", FORM if i % 7 == 0 else ""]
         body = usual[0] + "".join(around) + usual[1]
         pages.append(f"<html><body>{'<div id=wrapper>' + body + '</div>' if i % 4 == 0 else body}</body></html>")
+    for name in COMMENT_IDS:
+        pages += [f'<html><body><article part="content"><h1>The title</h1>{PROSE * 2}<section id="{name}" part="aside"><h2>A part</h2>{text}</section></article></body></html>' for text in (PROSE, SHORT, LINKS)]
     return pages + LOOSE

@@ -152,6 +152,25 @@ def test_text_directly_in_the_body_is_judged_by_itself():
         assert html_text.main_text(page, potentials).split("\n") == found, page[:200]
 
 
+def test_ids_of_headings_and_sections_are_ordinary_words():
+    potentials = html_text.train(labelled_pages())
+    text = "<p>Here is a longer paragraph, which tells in full sentences what this part is about.</p>"
+    for name in ("contact", "search", "reviews", "tags", "privacy", "author", "popular-music", "notice-period", "history"):
+        page = f'<body><nav><a href=/>Home</a></nav><article><h1>T</h1>{text}<section id="{name}"><h2>Part</h2>{text}</section><h2 id="{name}">Next</h2>{text}</article><footer>End</footer>'
+        assert html_text.main_text(page, potentials).split("\n")[::2] == ["T", "Part", "Next"], name
+    for comments in ('<section id="comments">', '<div id="comments">', '<section class="comments">'):
+        page = f"<body><article><h1>T</h1>{text}{comments}<h2>Said</h2>{text}</article>"
+        assert len(html_text.main_text(page, potentials).split("\n")) == 2, comments
+
+
+def test_text_beside_a_menu_is_judged_by_itself():
+    potentials = html_text.train(labelled_pages())
+    text = "Long ago some people wrote their pages by hand, and nothing but breaks parted the lines."
+    for tag in ("div", "div class=wrapper", "center", "main"):
+        page = f'<body><{tag}><nav><ul><li><a href="/a">News</a></ul></nav><h1>Title</h1>{text}<footer><p>By somebody</p></footer></{tag.split()[0]}></body>'
+        assert html_text.main_text(page, potentials) == f"Title\n{text}", tag
+
+
 def test_marginals_equal_enumeration():
     """Sum-product against the sum over all labellings of a small tree."""
     from itertools import product
