@@ -117,9 +117,11 @@ def cheapest_per_store_term(store_terms: DataFrame, docs: DataFrame) -> DataFram
 
     ``store_terms`` holds distinct ``store_lon, store_lat, term``. Each store's
     documents are first reduced to the cheapest of each text; the matching terms
-    are then joined to the texts, not tested in every store.
+    are then joined to the texts, not tested in every store. Stores that no
+    request reaches are left out before.
     """
-    offers = text_offers(docs)
+    asked = store_terms.select(*STORE).distinct()
+    offers = text_offers(with_store_key(docs).join(asked, STORE, "left_semi").select(*docs.columns))
     hits = matching_texts(store_terms.select("term").distinct(), offers.select("use_product", "text").distinct())
     best = (
         offers.join(hits, ["use_product", "text"])
