@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime broadcast of
 # small sides, skew-join splitting, partition coalescing) and UTC timestamps.
+# Streams remember request ids for good, so their state is kept on disk, and a
+# batch stores only what it changed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

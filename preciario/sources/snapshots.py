@@ -70,6 +70,23 @@ def read_committed(spark: SparkSession, root: str, table: str, last_table: str)
     return spark.read.parquet(*paths) if paths else None
 
 
+def new_run(batch_id: int) -> str:
+    """Where one attempt at a micro-batch writes, below the folder of each of its tables."""
+    return f"batch={batch_id}/{uuid.uuid4().hex}"
+
+
+def finish_run(spark: SparkSession, root: str, run: str) -> None:
+    """Make all that ``run`` wrote under ``root`` count, at once."""
+    fs, marker = _fs(spark, f"{root}/finished/{run}")
+    fs.createNewFile(marker)
+
+
+def finished_runs(spark: SparkSession, root: str, batch_id: int | None = None) -> list[str]:
+    """The finished run of each micro-batch, or of one, which looks into that batch's folder only."""
+    fs, pattern = _fs(spark, f"{root}/finished/batch={'*' if batch_id is None else batch_id}/[0-9a-f]*")
+    return sorted(f"{found.getPath().getParent().getName()}/{found.getPath().getName()}" for found in fs.globStatus(pattern) or [])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)

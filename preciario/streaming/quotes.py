@@ -1,57 +1,48 @@
 """Quoting shopping requests continuously as they arrive.
 
 Requests are read with Structured Streaming from the folder of request files.
-Each micro-batch is decoded, stripped of ids quoted in earlier batches (a
-retried request is quoted once, however late it comes), priced against the
-catalog with the batch basket plan, and appended to the quotes table.
-
-A batch writes one version of each table and, last, the ids it has handled.
-Only with those ids does the version count. So a batch that stopped halfway
-is quoted again under the next version, and one that finished but is run once
-more finds nothing left to quote. ``read_output`` reads the versions that count.
+Spark's state store remembers the ids seen, so a retried request is quoted
+once, however late it comes, and a batch costs the same at any age of the
+stream. Each micro-batch is decoded, priced against the catalog with the batch
+basket plan, and written to folders of its own.
+
+A batch counts once it is marked as finished, after all its tables are written.
+One that stopped halfway is run again by Spark with the same requests, into new
+folders; one that had finished is passed over. ``read_output`` reads what counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from preciario.operators import basket
 from preciario.sources import requests as request_src
 from preciario.sources import snapshots
 from preciario.sources.tables import CART_REQUESTS, CATALOG_DOCS, read_table, table_path
 
-TABLES = ("rejected", "unpriceable", "quotes", "handled")
-
 
 def read_output(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """``quotes``, ``rejected`` or ``unpriceable`` over all requests handled so far."""
-    return snapshots.read_committed(spark, root, table, "handled")
-
-
-def _not_handled(batch: DataFrame, root: str) -> DataFrame:
-    handled = read_output(batch.sparkSession, root, "handled")
-    if handled is None:
-        return batch
-    # Ids follow request time, so the batch's range of ids skips most files of handled ones.
-    first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
-    return batch.join(handled.where(F.col("request_id").between(first, last)), "request_id", "left_anti")
+    paths = [f"{root}/{table}/{run}" for run in snapshots.finished_runs(spark, root)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def quote_batch(docs: DataFrame, root: str):
-    """The micro-batch function: drop handled ids, decode, quarantine, quote, append."""
+    """The micro-batch function: decode, quarantine, quote, write. Every request id must be new to the stream."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = snapshots.next_version(spark, *[f"{root}/{name}" for name in TABLES])
+        if snapshots.finished_runs(spark, root, batch_id):
+            return
+        own = snapshots.new_run(batch_id)
         work = snapshots.new_work_root(spark, "quote_batch")
-        decoded = snapshots.stored(request_src.read_cart_requests(_not_handled(batch, root)), f"{work}/decoded")
+        decoded = snapshots.stored(request_src.read_cart_requests(batch), f"{work}/decoded")
         valid = request_src.valid_requests(decoded)
         priced = snapshots.stored(basket.plan_baskets(valid, request_src.request_items(valid), docs).priced, f"{work}/priced")
-        snapshots.publish(request_src.rejected_requests(decoded), f"{root}/rejected", version)
-        snapshots.publish(basket.unpriceable_requests(priced), f"{root}/unpriceable", version)
-        snapshots.publish(basket.rank_stores(priced).select(*basket.QUOTE_COLUMNS), f"{root}/quotes", version)
-        snapshots.publish(decoded.select("request_id"), f"{root}/handled", version)
+        request_src.rejected_requests(decoded).write.parquet(f"{root}/rejected/{own}")
+        basket.unpriceable_requests(priced).write.parquet(f"{root}/unpriceable/{own}")
+        basket.rank_stores(priced).select(*basket.QUOTE_COLUMNS).write.parquet(f"{root}/quotes/{own}")
+        snapshots.finish_run(spark, root, own)
 
     return run
 
@@ -59,7 +50,7 @@ def quote_batch(docs: DataFrame, root: str):
 def start_quote_stream(spark: SparkSession, requests_dir: str, docs: DataFrame, root: str, once: bool = True):
     """Start the streaming query; ``once`` processes what is available, then stops."""
     source = snapshots.arriving_files(spark, table_path(requests_dir, CART_REQUESTS))
-    writer = source.writeStream.foreachBatch(quote_batch(docs, root)).option("checkpointLocation", f"{root}/checkpoint")
+    writer = source.dropDuplicates(["request_id"]).writeStream.foreachBatch(quote_batch(docs, root)).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -1,24 +1,42 @@
 """The streaming jobs end where the batch jobs end, and go on where they stopped."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 from compare import spark_rows
 from preciario.plans import queries as Q
 from preciario.sources import snapshots
 from preciario.streaming.ingest import apply_files, ingest_survey_stream, read_progress
 from preciario.streaming.quotes import quote_batch, quote_requests_stream, read_output, start_quote_stream
 
+FIRST_SESSION = """
+import sys
+from preciario.session import build_session
+from preciario.streaming.quotes import start_quote_stream
+
+requests_dir, tables_dir, root = sys.argv[1:]
+spark = build_session(master="local[4]", conf={"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+docs = spark.read.parquet(f"{tables_dir}/catalog_docs.parquet")
+start_quote_stream(spark, requests_dir, docs, root).awaitTermination()
+spark.stop()
+"""
+
 
 def test_quote_stream_equals_batch(spark, small_tables):
     assert spark_rows(quote_requests_stream(spark, small_tables)) == spark_rows(Q.optimize_baskets(spark, small_tables))
 
 
-def test_quote_stream_takes_up_new_files_and_quotes_retries_once(spark, small_tables, tmp_path):
+def test_quote_stream_goes_on_in_a_later_session_and_quotes_retries_once(spark, small_tables, tmp_path):
     requests = spark.read.parquet(f"{small_tables}/cart_requests.parquet").dropDuplicates(["request_id"])
     early, late = requests.where("request_id % 3 > 0"), requests.where("request_id % 3 < 2")  # a third arrives twice
-    docs = spark.read.parquet(f"{small_tables}/catalog_docs.parquet")
     root = str(tmp_path / "state")
-    for part in (early.repartition(2), late.coalesce(1)):
-        part.write.mode("append").parquet(str(tmp_path / "cart_requests.parquet"))
-        start_quote_stream(spark, str(tmp_path), docs, root).awaitTermination()
+    early.repartition(2).write.parquet(str(tmp_path / "cart_requests.parquet"))
+    subprocess.run([sys.executable, "-c", FIRST_SESSION, str(tmp_path), small_tables, root], check=True, cwd=Path(__file__).parents[1])
+    assert len(snapshots.finished_runs(spark, root)) == 2
+    late.coalesce(1).write.mode("append").parquet(str(tmp_path / "cart_requests.parquet"))
+    docs = spark.read.parquet(f"{small_tables}/catalog_docs.parquet")
+    start_quote_stream(spark, str(tmp_path), docs, root).awaitTermination()
     assert spark_rows(read_output(spark, root, "quotes")) == spark_rows(Q.optimize_baskets(spark, small_tables))
 
 
@@ -27,7 +45,7 @@ def test_a_batch_run_again_quotes_each_request_once(spark, small_tables, tmp_pat
     run = quote_batch(spark.read.parquet(f"{small_tables}/catalog_docs.parquet"), str(tmp_path))
     run(requests, 0)
     whole = spark_rows(read_output(spark, str(tmp_path), "quotes"))
-    (tmp_path / "handled" / "version=1" / "_SUCCESS").rename(tmp_path / "lost")  # as if it had stopped before the end
+    (tmp_path / "finished").rename(tmp_path / "lost")  # as if it had stopped before the end
     assert read_output(spark, str(tmp_path), "quotes") is None
     run(requests, 0)
     run(requests, 0)
