@@ -6,29 +6,37 @@ can go on: a state holds those bytes, and for each place in them where a token
 can still begin, the token before it. Each transition says by how many tokens
 the word's encoding has grown. States are compiled when a text first needs them.
 
-Long texts are counted in chunks. Before a single space between two words the
-transducer is always in its first state, so a chunk maps any state it can be
-entered in to one result, but for what comes before its first such space. These
-maps compose in any grouping, which is what a prefix scan needs.
+Long texts are counted in chunks, each in whatever task it comes to. Before a
+single space between two words the transducer is always in its first state, so
+a chunk maps any state it can be entered in to one result, but for what comes
+before its first such space. These maps compose in any grouping. A parallel
+scan joins runs of neighbouring ones level by level, until a text has one left.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import groupby
 from typing import NamedTuple
 
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from preciario.llm.rows import map_column
 from preciario.llm.word_tokens import byte_letters
+from preciario.session import settle
 
 # How byte-level vocabularies of this kind split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 CHUNK_CHARS = 1 << 16
+# Neighbouring chunks that one step of the scan joins.
+RUN_CHUNKS = 64
 # Bounds of what a worker remembers; beyond them it starts anew.
 MEMORY_WORDS, MEMORY_STATES = 1_000_000, 300_000
 
@@ -150,13 +158,8 @@ class TokenCounter(dict):
             return ChunkMap(a.head, a.tokens, a.tail + b.head)
         return ChunkMap(a.head, a.tokens + self.plain(a.tail + b.head) + b.tokens, b.tail)
 
-    def count(self, text: str | None) -> int:
-        """Tokens of a whole text; null counts as empty."""
-        if not text:
-            return 0
-        if len(text) <= CHUNK_CHARS:
-            return self.plain(text)
-        whole = reduce(self.compose, (self.chunk(text[i : i + CHUNK_CHARS]) for i in range(0, len(text), CHUNK_CHARS)))
+    def total(self, whole: ChunkMap) -> int:
+        """Tokens of a text whose chunks are all composed."""
         return self.plain(whole.head) + whole.tokens + self.plain(whole.tail or "")
 
 
@@ -166,15 +169,63 @@ def token_counter(path: str) -> TokenCounter:
     return TokenCounter(path)
 
 
+def composed(maps: DataFrame, tokenizer: str) -> DataFrame:
+    """One step of the scan: each run of up to ``RUN_CHUNKS`` neighbours in a text becomes one map."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, RUN_CHUNKS):
+                yield from batch.slice(start, RUN_CHUNKS).to_pylist()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = token_counter(tokenizer)
+        for (row, number), own in groupby(rows(batches), lambda r: (r["row"], r["chunk"])):
+            whole = reduce(counter.compose, (ChunkMap(r["head"], r["tokens"], r["tail"]) for r in own))
+            yield pa.RecordBatch.from_pylist([{"row": row, "chunk": number, **whole._asdict()}], schema=kinds)
+
+    kinds = pa.schema([("row", pa.int64()), ("chunk", pa.int64()), ("head", pa.string()), ("tokens", pa.int64()), ("tail", pa.string())])
+    step = maps.withColumns({"place": F.col("chunk"), "chunk": F.floor(F.col("chunk") / RUN_CHUNKS)})
+    return step.repartition("row", "chunk").sortWithinPartitions("row", "chunk", "place").drop("place").mapInArrow(run, maps.schema)
+
+
+def count_long(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """``row`` and ``n_tokens`` of each ``row`` and ``text``, with the chunks of a text spread over the tasks."""
+
+    def cut(texts: list[str]) -> list[list]:
+        return [[[t[i : i + CHUNK_CHARS] for i in range(0, len(t), CHUNK_CHARS)] for t in texts]]
+
+    def chunk_maps(chunks: list[str]) -> list[list]:
+        return list(map(list, zip(*map(token_counter(tokenizer).chunk, chunks))))
+
+    def totals(wholes: list[dict]) -> list[list]:
+        return [[token_counter(tokenizer).total(ChunkMap(**whole)) for whole in wholes]]
+
+    chunks = map_column(texts, "text", "chunks array<string>", cut, ["row"]).select("row", F.posexplode("chunks").alias("chunk", "text"))
+    chunks = chunks.withColumn("chunk", F.col("chunk").cast("long")).repartition("row", "chunk")
+    maps = settle(map_column(chunks, "text", "head string, tokens long, tail string", chunk_maps, ["row", "chunk"]))
+    left = (maps.agg(F.max("chunk")).first()[0] or 0) + 1
+    while left > 1:
+        maps, left = composed(maps, tokenizer), -(-left // RUN_CHUNKS)
+    return map_column(maps.select("row", F.struct("head", "tokens", "tail").alias("whole")), "whole", "n_tokens long", totals, ["row"])
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``n_bytes`` (of the UTF-8 text) and ``n_tokens`` to each document.
 
     Null texts count as empty, repeated rows each get their count, and columns
     already called so are replaced. ``tokenizer`` is a byte-level BPE vocabulary.
+    Texts of more than ``CHUNK_CHARS`` characters are stored once, so that their
+    chunks find back to their row.
     """
 
     def work(texts: list[str | None]) -> list[list]:
         counter = token_counter(tokenizer)
-        return [[len((t or "").encode()) for t in texts], [counter.count(t) for t in texts]]
-
-    return map_column(docs, "text", "n_bytes long, n_tokens long", work, keep)
+        return [[len((t or "").encode()) for t in texts], [counter.plain(t or "") for t in texts]]
+
+    is_long = F.coalesce(F.length("text") > CHUNK_CHARS, F.lit(False))
+    short = map_column(docs.where(~is_long), "text", "n_bytes long, n_tokens long", work, keep)
+    kept = [F.col(f"`{c}`") for c in short.columns if c not in ("n_bytes", "n_tokens")]
+    own = F.struct(*kept, F.octet_length("text").cast("long").alias("n_bytes"))
+    long = settle(docs.where(is_long).select(F.monotonically_increasing_id().alias("row"), own.alias("own"), "text"))
+    counted = long.select("row", "own").join(count_long(long.select("row", "text"), tokenizer), "row")
+    return short.union(counted.select("own.*", "n_tokens"))

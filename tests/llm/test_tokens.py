@@ -72,6 +72,26 @@ def test_counts_equal_the_librarys(make_docs, tokenizers_dir, odd_texts):
     assert [r.n_bytes for r in counted] == [len((t or "").encode()) for t in texts]
 
 
+def test_long_texts_are_counted_in_chunks(make_docs, tokenizers_dir, odd_texts, monkeypatch):
+    monkeypatch.setattr(token_counts, "CHUNK_CHARS", 50)
+    monkeypatch.setattr(token_counts, "RUN_CHUNKS", 4)  # several levels of the scan
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    texts = odd_texts + scrambled(100) + ["a long text, told twice. " * 200] * 2
+    docs = make_docs([(i % 7, t, "s") for i, t in enumerate(texts)]).withColumnRenamed("lang", "row")
+    found = token_counts.count_tokens(docs, path)
+    assert found.columns == [*docs.columns, "n_bytes", "n_tokens"]
+    wanted = [(i % 7, t or "", len(ids)) for i, (t, ids) in enumerate(zip(texts, library(path, texts)))]
+    assert sorted((r.doc_id, r.text or "", r.n_tokens) for r in found.collect()) == sorted(wanted)
+    assert token_counts.count_tokens(make_docs([]), path).count() == 0
+
+
+def test_a_text_of_several_chunks(make_docs, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    texts = ["some words, 12 more\n" * 10_000, "x" * 70_000 + " y"]
+    found = token_counts.count_tokens(make_docs(texts), path, ["doc_id"]).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_tokens) for r in found] == [(len(t), len(ids)) for t, ids in zip(texts, library(path, texts))]
+
+
 def test_chunks_compose_in_any_grouping(tokenizers_dir, odd_texts):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     counter, chance = token_counts.TokenCounter(path), random.Random(3)
@@ -82,4 +102,4 @@ def test_chunks_compose_in_any_grouping(tokenizers_dir, odd_texts):
         while len(maps) > 1:
             i = chance.randrange(len(maps) - 1)
             maps[i : i + 2] = [counter.compose(*maps[i : i + 2])]
-        assert counter.plain(maps[0].head) + maps[0].tokens + counter.plain(maps[0].tail or "") == len(ids), text
+        assert counter.total(maps[0]) == len(ids), text
