@@ -66,20 +66,55 @@ def test_mixed_documents_repeat_whole_rows(make_docs):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: n for i, n in copies.items() if n})
 
 
-def test_islands_find_a_perfect_packing():
+def fewest_bins(lengths, capacity):
+    """The optimum over all orders: for each set of items, the fewest bins and the least in the last one."""
+    best = [(1, 0)] + [(len(lengths) + 1, 0)] * ((1 << len(lengths)) - 1)
+    for chosen in range(1 << len(lengths)):
+        bins, used = best[chosen]
+        for i, length in enumerate(lengths):
+            if not chosen >> i & 1:
+                grown = (bins, used + length) if used + length <= capacity else (bins + 1, length)
+                best[chosen | 1 << i] = min(best[chosen | 1 << i], grown)
+    return best[-1][0]
+
+
+def test_an_island_seldom_misses_the_optimum_and_by_one_bin_at_most():
+    chance, missed = random.Random(4), []
+    for seed in range(200):
+        lengths = [chance.randint(10, 70) for _ in range(9)]
+        solutions = []
+        for stretch in range(packing.STRETCHES):
+            solutions = packing.evolve(lengths, 100, solutions, seed * packing.STRETCHES + stretch)
+        bins = solutions[0]
+        assert sorted(i for own in bins for i in own) == list(range(9))
+        assert max(sum(lengths[i] for i in own) for own in bins) <= 100
+        missed.append(len(bins) - fewest_bins(lengths, 100))
+    assert min(missed) == 0 and max(missed) <= 1 and sum(missed) <= 6
+
+
+def test_islands_exchange_solutions_and_come_near_a_perfect_packing(spark, monkeypatch):
     chance, lengths = random.Random(3), []
     for _ in range(60):  # each sequence is cut into three documents
         a, b = sorted(chance.sample(range(20, 180), 2))
         lengths += [a, b - a, 200 - b]
-    lengths = [x for x in lengths if x]
-    bins = packing.evolve(lengths, 200)
-    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
-    assert max(sum(lengths[i] for i in b) for b in bins) <= 200
-    assert len(bins) <= 61
+    sent = []
+    migrate = packing.migrate
+    monkeypatch.setattr(packing, "migrate", lambda islands: sent.append(islands) or migrate(islands))
+    found = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "item long, length long"), 200).collect()
+    filled = Counter()
+    for r in found:
+        filled[r.sequence_id] += r.length
+    assert sorted((r.item, r.length) for r in found) == list(enumerate(lengths))
+    assert max(filled.values()) <= 200 and len(filled) <= 61
+    for islands in sent:
+        own = {(r.block, r.island): r.solutions for r in islands.collect()}
+        for r in migrate(islands).collect():
+            assert r.solutions[-1] == own[r.block, (r.island - 1) % packing.ISLANDS][0]
+    assert sent
 
 
 def test_packed_pieces_hold_whole_texts(make_docs, odd_texts, tokenizers_dir, monkeypatch):
-    monkeypatch.setattr(packing, "TASK_PIECES", 40)  # several tasks and both epochs
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 40)  # several blocks and both epochs
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     texts = odd_texts * 4
     found = packing.pack(packing.pieces(make_docs(texts), path, 0, 512), 512).collect()
@@ -98,6 +133,7 @@ def test_packed_pieces_hold_whole_texts(make_docs, odd_texts, tokenizers_dir, mo
             at += r.length
         assert at <= 512
     assert len(by_sequence) <= sum(r.length for r in found) / 512 + 3
+    assert packing.pack(packing.pieces(make_docs([]), path, 0, 512), 512).count() == 0
 
 
 def test_pipeline_keeps_clean_documents(spark, data_root):
