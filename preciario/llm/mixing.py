@@ -118,6 +118,20 @@ def next_pass(sized: DataFrame, plan: DataFrame, most: float) -> DataFrame:
     )
 
 
+def prefer_rare(docs: DataFrame, column: str, name: str, strength: float) -> DataFrame:
+    """Add a preference, called ``name``, for documents with a rare value of ``column`` in their source.
+
+    It is the value's share of the source's documents to the power of minus ``strength``.
+    Null values are one value.
+    """
+    value = F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+    counts = docs.groupBy(source_key().alias("_source"), value.alias("_value")).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy("_source"))
+    liking = settle(counts.select("_source", "_value", F.pow(share, F.lit(-strength)).alias("_liking")))
+    found = docs.withColumns({"_source": source_key(), "_value": value}).join(beside(liking), ["_source", "_value"])
+    return found.select(*(F.col(f"`{c}`") for c in docs.columns), F.col("_liking").alias(name))
+
+
 def sizes(docs: DataFrame, preference: str | None, seed: int) -> DataFrame:
     own = F.col(preference).cast("double") if preference else F.lit(1.0)
     return docs.select("doc_id", source_key().alias("key"), words().alias("size"), own.alias("preference"), luck(seed).alias("luck"))
@@ -148,10 +162,16 @@ def mix(docs: DataFrame, weights: list[float], total_share: float, most: float =
     return taken.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], total_share: float, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """The documents of the mix with their own columns, one row for each copy."""
-    sized = settle(sizes(docs, None, seed))
+def mixed_documents(docs: DataFrame, weights: list[float], total_share: float, most: float = 2.0, preference: str | None = None, seed: int = 0) -> DataFrame:
+    """The documents of the mix with their own columns, one row for each copy.
+
+    Null and empty texts are never taken. Rows that repeat an id are each taken
+    as often as the id is. The column ``preference``, as in ``mix``, is left out.
+    """
+    sized = settle(sizes(docs, preference, seed))
     plan = plan_mix(sized, weights, total_share, most)
-    rows = docs.select(F.struct(*docs.columns).alias("document"), source_key().alias("key"), words().alias("size"), F.lit(1.0).alias("preference"), luck(seed).alias("luck"))
+    own = F.col(preference).cast("double") if preference else F.lit(1.0)
+    document = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != preference))
+    rows = docs.select(document.alias("document"), source_key().alias("key"), words().alias("size"), own.alias("preference"), luck(seed).alias("luck"))
     copies = F.floor("copies") + F.when(chosen(), 1).otherwise(0)
     return with_rank(rows, plan, most).select("document", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("document.*")

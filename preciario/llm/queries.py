@@ -18,6 +18,8 @@ from preciario.sources.tables import read_table
 SOURCE_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 MOST_COPIES = 2.0
+# Within a source, documents in its rare languages are taken more often.
+RARE_LANGUAGES = 0.2
 
 SEQUENCE_TOKENS = 2048
 PACKING_END, FILE_END = 0, 2
@@ -39,7 +41,8 @@ def tokenizer(name: str) -> str:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is taken into a mix with the given source weights."""
-    return mixing.mix(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES)
+    docs = mixing.prefer_rare(read_table(spark, tables_dir, "documents"), "lang", "liking", RARE_LANGUAGES)
+    return mixing.mix(docs, SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES, "liking")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,26 @@ def test_preferred_documents_are_taken_more_often(make_docs):
     assert 2.4 < copies[0] / copies[1] < 3.7
 
 
+def test_rare_values_are_preferred_within_a_source_and_targets_still_met(spark, make_docs):
+    rows = [(i, "ten words " * 5, "ab"[i % 2]) for i in range(6000)] + [(7000, "x", None)]
+    docs = make_docs(rows).selectExpr("doc_id", "text", "if(doc_id % 20 < 2, null, 'en') as lang", "source", "n_chars")
+    liked = mixing.prefer_rare(docs, "lang", "liking", 0.2)
+    assert {(r.source, r.lang): round(r.liking, 6) for r in liked.collect()} == {
+        (s, lang): round(share**-0.2, 6) for s in "ab" for lang, share in ((None, 0.1), ("en", 0.9))
+    } | {(None, None): 1}
+    copies, taken, target = defaultdict(list), Counter(), {}
+    for r in mixing.mix(liked, [5, 2], 1.2, preference="liking").collect():
+        source = "ab"[r.doc_id % 2] if r.doc_id < 7000 else None
+        copies[source, r.doc_id % 20 < 2].append(r.copies)
+        taken[source] += r.taken
+        target[source] = r.target
+    assert sum(copies["b", True]) / 300 > 1.2 * sum(copies["b", False]) / 2700
+    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] + 10 for s in target)
+    mixed = mixing.mixed_documents(liked, [5, 2], 1.2, preference="liking")
+    assert mixed.columns == docs.columns and mixed.count() == sum(map(sum, copies.values()))
+    assert mixing.prefer_rare(make_docs([]), "lang", "liking", 0.2).count() == 0
+
+
 def test_mix_of_nothing(make_docs):
     assert mixing.mix(make_docs([]), [1], 1.5).count() == 0
     assert [r.taken for r in mixing.mix(make_docs([None, ""]), [1], 1.5).collect()] == [0, 0]
