@@ -33,7 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents until the sources have their target weights."""
-    return mixing.mixed_documents(docs, settings.SOURCE_WEIGHTS, settings.MIX_SHARE, settings.MOST_COPIES)
+    liked = mixing.prefer_rare(docs, "lang", "_liking", settings.RARE_LANGUAGES)
+    return mixing.mixed_documents(liked, settings.SOURCE_WEIGHTS, settings.MIX_SHARE, settings.MOST_COPIES, "_liking")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
