@@ -3,10 +3,18 @@
 A store is an exact coordinate pair of the catalog. The radius search is a
 grid-cell equi-join followed by an exact haversine filter, so it shuffles
 on cell ids instead of comparing every request with every store.
+
+The nearest stores are found through map cells that get smaller in steps. Each
+cell keeps the stores that can be among the nearest of a shopper anywhere in
+it, and its parts start from these. So a shopper is compared with few more
+stores than asked for, however many a city has.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +100,78 @@ def stores_within_radius(
     )
 
 
+# Side of the smallest cells of shoppers, how many of them make the side of the next larger ones, and the number of sizes.
+SHOPPER_CELL_DEG, PARTS, SIZES = DEFAULT_CELL_DEG / 64, 4, 4
+# Allowance for rounding in distances, in metres.
+SLACK_M = 1.0
+
+
+def _shopper_cell(size: int) -> list[Column]:
+    """Row and column of a shopper's cell; size 0 is the smallest."""
+    return [F.floor(F.floor((F.col(c) + half) / SHOPPER_CELL_DEG) / PARTS**size).alias(f"{c}_cell{size}") for c, half in (("lat", 90), ("lon", 180))]
+
+
+def _by_distance(lat: str, lon: str, earth_radius_m: float) -> Column:
+    """The array ``near`` with each store's distance from a point, nearest first; ties by longitude, then latitude."""
+    return F.sort_array(F.transform("near", lambda s: F.struct(
+        haversine_m(lat, lon, s["store_lat"], s["store_lon"], earth_radius_m).alias("distance_m"), s["store_lon"], s["store_lat"], s["since"]
+    )))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. A column that a lambda refers to may be computed anew for each element; its own argument is not."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _possible(near: Column, k: int, reach: float, radius_m: float) -> Column:
+    """Those of a cell's stores, by distance from its centre, that can be among the ``k`` nearest of a shopper in it.
+
+    The k nearest of the centre are near every shopper in the cell, so a store much farther away is none of theirs.
+    """
+    last = F.get(F.filter(near, lambda s: s["since"] <= F.col("as_of")), F.lit(k - 1))["distance_m"]
+    return _computed_once(F.least(last + 2 * reach, F.lit(radius_m + reach)), lambda limit: F.filter(near, lambda s: s["distance_m"] <= limit))
+
+
+def stores_nearby(
+    requests: DataFrame,
+    stores: DataFrame,
+    k: int = rules.STORES_PER_REQUEST,
+    radius_m: float = rules.RADIUS_M,
+    earth_radius_m: float = rules.EARTH_RADIUS_M,
+    store_columns=("chain", "address"),
+) -> DataFrame:
+    """Up to ``k`` (request, store) pairs of each request, the nearest within ``radius_m``, with ``distance_m``.
+
+    If ``stores`` has a column ``since``, a request sees only those with
+    ``since`` up to its ``as_of``. Ties are broken as ``nearest_stores`` does.
+    """
+    dated = "since" in stores.columns
+    as_of, since = (F.col("as_of"), F.col("since")) if dated else (F.lit(0), F.lit(0))
+    asked = requests.where(valid_point("lon", "lat")).select("request_id", "lat", "lon", as_of.alias("as_of"))
+    points = stores.select("lon", "lat", since.alias("since"))
+    kept = None
+    for size in reversed(range(SIZES)):
+        own, parent = ([f"lat_cell{n}", f"lon_cell{n}"] for n in (size, size + 1))
+        side = SHOPPER_CELL_DEG * PARTS**size
+        # No shopper in a cell is farther than this from its centre.
+        reach = math.radians(side) / math.sqrt(2) * earth_radius_m + SLACK_M
+        centre = [F.least((F.col(c) + 0.5) * side - half, F.lit(float(half))).alias(name) for c, half, name in zip(own, (90, 180), ("mid_lat", "mid_lon"))]
+        cells = asked.groupBy(*_shopper_cell(size), *_shopper_cell(size + 1)).agg(F.min("as_of").alias("as_of")).select("*", *centre)
+        if kept is None:
+            centres = cells.select(F.struct(*own).alias("request_id"), F.col("mid_lat").alias("lat"), F.col("mid_lon").alias("lon"))
+            found = stores_within_radius(centres, points, radius_m + reach, earth_radius_m=earth_radius_m, store_columns=("since",))
+            near = found.groupBy("request_id").agg(F.collect_list(F.struct("store_lon", "store_lat", "since")).alias("near"))
+            met = cells.join(near.select("request_id.*", "near"), own)
+        else:
+            met = cells.join(kept, parent)
+        near = _computed_once(_by_distance("mid_lat", "mid_lon", earth_radius_m), lambda stores: _possible(stores, k, reach, radius_m))
+        kept = met.select(*own, near.alias("near"))
+    placed = asked.select("*", *_shopper_cell(0)).join(kept, own)
+    known = F.filter(_by_distance("lat", "lon", earth_radius_m), lambda s: (s["distance_m"] <= radius_m) & (s["since"] <= F.col("as_of")))
+    nearest = placed.select("request_id", F.inline(F.slice(known, 1, k))).drop("since")
+    return nearest.join(stores.select(F.col("lon").alias("store_lon"), F.col("lat").alias("store_lat"), *store_columns), ["store_lon", "store_lat"]) if store_columns else nearest
+
+
 def nearest_stores(within: DataFrame, k: int = rules.STORES_PER_REQUEST) -> DataFrame:
     """The ``k`` nearest stores of each request, ranked from 1.
 

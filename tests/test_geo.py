@@ -3,11 +3,12 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from preciario import rules
 from preciario.functions.geo import haversine_m
-from preciario.operators.stores import nearest_stores, stores_within_radius
+from preciario.operators.stores import nearest_stores, stores_nearby, stores_within_radius
 
 
 def north_of(lat, metres):
@@ -50,3 +51,25 @@ def test_nearest_keeps_k_and_breaks_ties(spark):
     ranked = nearest_stores(within, 15).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 16))
     assert [(r["distance_m"], r["store_lon"]) for r in ranked[:3]] == [(0.0, 0.0), (0.0, 1.0), (0.0, 2.0)]
+
+
+@pytest.mark.parametrize("dated", [False, True])
+def test_nearby_stores_are_the_nearest_of_all_in_range(spark, dated):
+    rng = random.Random(5)
+    stores, requests = set(), []
+    for lat, lon in [(19.43, -99.13), (0.0, 179.999), (89.99, 10.0), (-45.0, -180.0)]:
+        for n in range(300):
+            spread = rng.choice((0.001, 0.02, 0.2))
+            stores.add((((lon + rng.gauss(0, spread) + 180) % 360) - 180, max(-90.0, min(90.0, lat + rng.gauss(0, spread))), n % 5))
+        for _ in range(25):
+            spread = rng.choice((0.0001, 0.01, 0.2))
+            at = ((lon + rng.gauss(0, spread) + 180) % 360) - 180
+            requests.append((len(requests), max(-90.0, min(90.0, lat + rng.gauss(0, spread))), at, rng.randint(0, 4)))
+    store_df = spark.createDataFrame(sorted(stores), "lon double, lat double, since int")
+    req_df = spark.createDataFrame(requests, "request_id long, lat double, lon double, as_of int")
+    within = stores_within_radius(req_df, store_df, store_columns=("since",)).join(req_df.select("request_id", "as_of"), "request_id")
+    expected = nearest_stores(within.where("since <= as_of") if dated else within, 7)
+    found = stores_nearby(req_df, store_df if dated else store_df.drop("since"), 7, store_columns=())
+    assert found.groupBy("request_id").count().agg({"count": "max"}).first()[0] == 7
+    columns = ("request_id", "rank", "store_lon", "store_lat", "distance_m")
+    assert sorted(nearest_stores(found, 7).select(*columns).collect()) == sorted(expected.select(*columns).collect())
