@@ -104,10 +104,19 @@ def new_work_root(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def arriving_files(spark: SparkSession, path: str) -> DataFrame:
-    """A stream over a stored table, one file at a time: a folder of files, or a single file."""
+def arriving_files(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """A stream over a stored table: a folder of files, or a single file.
+
+    Each micro-batch takes one file, or with ``batch_bytes`` as many as have
+    that size together, so that a backlog of small files needs few batches.
+    """
     fs, p = _fs(spark, path)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    limit = ("maxBytesPerTrigger", batch_bytes) if batch_bytes else ("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option(*limit)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+
+
+# How much of a backlog the streams take at once when they run over a whole folder of tables.
+BACKLOG_BYTES = 256 << 20

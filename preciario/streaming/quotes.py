@@ -47,9 +47,9 @@ def quote_batch(docs: DataFrame, root: str):
     return run
 
 
-def start_quote_stream(spark: SparkSession, requests_dir: str, docs: DataFrame, root: str, once: bool = True):
-    """Start the streaming query; ``once`` processes what is available, then stops."""
-    source = snapshots.arriving_files(spark, table_path(requests_dir, CART_REQUESTS))
+def start_quote_stream(spark: SparkSession, requests_dir: str, docs: DataFrame, root: str, once: bool = True, batch_bytes: int | None = None):
+    """Start the streaming query; ``once`` processes what is available, then stops. ``batch_bytes``: see ``arriving_files``."""
+    source = snapshots.arriving_files(spark, table_path(requests_dir, CART_REQUESTS), batch_bytes)
     writer = source.dropDuplicates(["request_id"]).writeStream.foreachBatch(quote_batch(docs, root)).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -58,5 +58,5 @@ def start_quote_stream(spark: SparkSession, requests_dir: str, docs: DataFrame,
 def quote_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the request stream over a folder of tables to the end; return all quotes."""
     root = snapshots.new_work_root(spark, "quote_requests_stream")
-    start_quote_stream(spark, tables_dir, read_table(spark, tables_dir, CATALOG_DOCS), root).awaitTermination()
+    start_quote_stream(spark, tables_dir, read_table(spark, tables_dir, CATALOG_DOCS), root, batch_bytes=snapshots.BACKLOG_BYTES).awaitTermination()
     return read_output(spark, root, "quotes")

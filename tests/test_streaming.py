@@ -79,3 +79,12 @@ def test_ingest_stream_matches_merge_size_and_is_stable(spark, small_tables):
     assert first.count() == Q.upsert_catalog(spark, small_tables).count()
     assert first.select("doc_id").distinct().count() == first.count()
     assert spark_rows(ingest_survey_stream(spark, small_tables)) == rows
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, small_tables, tmp_path):
+    spark.read.parquet(f"{small_tables}/cart_requests.parquet").repartition(3).write.parquet(str(tmp_path / "cart_requests.parquet"))
+    batches = []
+    source = snapshots.arriving_files(spark, str(tmp_path / "cart_requests.parquet"), snapshots.BACKLOG_BYTES)
+    writer = source.writeStream.foreachBatch(lambda batch, n: batches.append(batch.count())).option("checkpointLocation", str(tmp_path / "state"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert batches == [spark.read.parquet(f"{small_tables}/cart_requests.parquet").count()]
