@@ -69,9 +69,9 @@ def ingest_batch(tables_dir: str, root: str):
     return run
 
 
-def start_ingest_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True):
-    """Start the streaming query; ``once`` processes what is available, then stops."""
-    source = snapshots.arriving_files(spark, table_path(tables_dir, SURVEY_FILES))
+def start_ingest_stream(spark: SparkSession, tables_dir: str, root: str, once: bool = True, batch_bytes: int | None = None):
+    """Start the streaming query; ``once`` processes what is available, then stops. ``batch_bytes``: see ``arriving_files``."""
+    source = snapshots.arriving_files(spark, table_path(tables_dir, SURVEY_FILES), batch_bytes)
     writer = source.writeStream.foreachBatch(ingest_batch(tables_dir, root)).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 minutes")
     return writer.start()
@@ -80,7 +80,7 @@ def start_ingest_stream(spark: SparkSession, tables_dir: str, root: str, once: b
 def ingest_survey_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the survey stream over a folder of tables to the end; return the final catalog."""
     root = snapshots.new_work_root(spark, "ingest_survey_stream")
-    start_ingest_stream(spark, tables_dir, root).awaitTermination()
+    start_ingest_stream(spark, tables_dir, root, batch_bytes=snapshots.BACKLOG_BYTES).awaitTermination()
     latest = snapshots.latest_path(spark, f"{root}/catalog")
     catalog = spark.read.parquet(latest) if latest else read_table(spark, tables_dir, CATALOG_DOCS)
     return catalog.select("doc_id", *merge.DOC_FIELDS)
