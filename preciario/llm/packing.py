@@ -92,9 +92,11 @@ def evolve(lengths: list[int], capacity: int, solutions: list[Bins], seed: int)
     """An island's solutions after more generations, best first.
 
     An island that has none yet is settled first. It rests once it has a
-    solution with as few bins as the lengths allow.
+    solution with as few bins as the lengths allow, also in later stretches.
     """
     chance, fewest = random.Random(seed), math.ceil(sum(lengths) / capacity)
+    if solutions and min(map(len, solutions)) <= fewest:
+        return sorted(solutions, key=lambda bins: fitness(bins, lengths), reverse=True)
     falling = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     if not solutions:
         shuffled = (sorted(falling, key=lambda i: -lengths[i] * chance.uniform(0.8, 1)) for _ in range(ISLANDERS - 1))

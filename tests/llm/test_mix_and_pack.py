@@ -112,6 +112,12 @@ def test_an_island_seldom_misses_the_optimum_and_by_one_bin_at_most():
     assert min(missed) == 0 and max(missed) <= 1 and sum(missed) <= 6
 
 
+def test_an_island_with_an_unbeatable_solution_rests(monkeypatch):
+    monkeypatch.setattr(packing, "cross", lambda *_: pytest.fail("no more generations are needed"))
+    perfect, worse = [[0, 1], [2, 3]], [[0, 2], [1], [3]]
+    assert packing.evolve([60, 40, 30, 70], 100, [worse, perfect], 0) == [perfect, worse]
+
+
 def test_islands_exchange_solutions_and_come_near_a_perfect_packing(spark, monkeypatch):
     chance, lengths = random.Random(3), []
     for _ in range(60):  # each sequence is cut into three documents
