@@ -4,10 +4,11 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from preciario import rules
 from preciario.operators import report
-from preciario.operators.basket import plan_baskets, quotes_table
+from preciario.operators.basket import lines_at_stores, plan_baskets, quotes_table
 
 LAT, LON = 19.4, -99.1
 
@@ -93,3 +94,23 @@ def test_amounts_beyond_any_price_stop_no_other_request(spark, quotes, ansi):
         assert sorted(map(tuple, found.unpriceable.collect())) == [(3, "amount_too_large"), (4, "amount_too_large")]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_a_lists_lines_in_a_store_are_made_in_one_task(spark, quotes):
+    requests, _, _ = quotes
+    docs = spark.createDataFrame(DOCS, SCHEMA)
+    shoppers = spark.createDataFrame([(n, LAT, LON) for n in range(1, 9)], requests.schema)
+    asked = [(n, i, text) for n in range(1, 9) for i, text in enumerate(("leche", "arroz", "jabon", "detergente", "pan"))]
+    items = spark.createDataFrame(asked, "request_id long, item_pos int, item_text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_baskets(shoppers, items, docs)
+        tasks = plan.lines.withColumn("task", F.spark_partition_id()).groupBy("request_id", "store_lat").agg(F.count_distinct("task").alias("n"), F.count("item_pos").alias("items"))
+        assert {(r.n, r.items) for r in tasks.collect()} == {(1, 5)}
+        # The same lines when each store's lists are dealt to several tasks.
+        shared = lines_at_stores(plan.near, plan.parsed, plan.best, lists_per_task=2)
+        columns = ["request_id", "store_lat", "item_pos", "doc_id", "product", "line_total"]
+        assert sorted(map(str, shared.select(columns).collect())) == sorted(map(str, plan.lines.select(columns).collect()))
+        assert shared.select("place").distinct().count() > plan.lines.select("place").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
