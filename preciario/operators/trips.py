@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from preciario.functions.geo import haversine_m
-from preciario.operators.basket import MONEY, BasketSettings, travel_cost
+from preciario.operators.basket import MONEY, BasketSettings, per_list_and_store, travel_cost
 
 
 def _bought(first: Column, second: Column) -> Column:
@@ -26,7 +26,7 @@ def two_store_trips(lines: DataFrame, settings: BasketSettings = BasketSettings(
     pairs of stores are few; they are formed inside its own row.
     """
     item = F.struct("item_pos", "line_total")
-    per_store = lines.groupBy("request_id", "store_lon", "store_lat", "distance_m").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    per_store = lines.groupBy(*per_list_and_store(lines)).agg(F.array_sort(F.collect_list(item)).alias("items"))
     store = F.struct("store_lon", "store_lat", "distance_m", "items")
     per_request = per_store.groupBy("request_id").agg(F.array_sort(F.collect_list(store)).alias("stores"))
     first = per_request.select("request_id", "stores", F.posexplode("stores").alias("n", "a"))
