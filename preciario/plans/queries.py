@@ -227,7 +227,9 @@ def quarantine_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected survey line with the first rule it breaks."""
     headers = _headers(spark, tables_dir)
     price_rows = read_table(spark, tables_dir, PRICE_ROWS)
+    # The rejected lines, the survivors and the cleaned rows all come from the tagged lines, so these are made once.
     tagged = cleaning.tag_lines(surveys.load_survey_rows(price_rows, headers, check=False), _aliases(spark, tables_dir))
+    tagged = snapshots.stored(tagged, f"{snapshots.new_work_root(spark, 'quarantine_price_rows')}/tagged")
     clean = _clean(spark, tables_dir, tagged)
     return cleaning.quarantine_lines(surveys.unloadable_lines(price_rows, headers), tagged, clean)
 

@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation, no nested-loop or cartesian joins in the basket plan."""
 
+import pytest
+
 from preciario.plans import queries as Q
 
 
@@ -23,3 +25,9 @@ def test_cleaning_makes_only_narrow_lines_distinct(spark, small_tables):
     plan = Q.clean_price_rows(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     by_line = [row for row in plan.splitlines() if "Aggregate [source_file" in row and "row_seq" in row.split("]")[0]]
     assert len(by_line) == 1 and "producto" not in by_line[0] and "product" not in by_line[0]
+
+
+@pytest.mark.parametrize("query", [Q.quarantine_price_rows])
+def test_survey_lines_are_tagged_once(spark, small_tables, query):
+    # Tagging needs each file's price quartiles; a plan that starts from stored lines has none.
+    assert "percentile" not in query(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
