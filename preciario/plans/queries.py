@@ -236,8 +236,10 @@ def quarantine_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the cleaned volume deduplication removes."""
-    tagged = _tagged(spark, tables_dir)
-    clean = _clean(spark, tables_dir, tagged, named=False)
+    # Each count starts from the lines or the cleaned rows, so both are made once.
+    work = snapshots.new_work_root(spark, "dedup_savings")
+    tagged = snapshots.stored(_tagged(spark, tables_dir), f"{work}/tagged")
+    clean = snapshots.stored(_clean(spark, tables_dir, tagged, named=False), f"{work}/clean")
     catalog = cleaning.reduce_to_store_product(clean)
     return cleaning.dedup_savings(tagged, clean, catalog)
 

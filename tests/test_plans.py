@@ -27,7 +27,7 @@ def test_cleaning_makes_only_narrow_lines_distinct(spark, small_tables):
     assert len(by_line) == 1 and "producto" not in by_line[0] and "product" not in by_line[0]
 
 
-@pytest.mark.parametrize("query", [Q.quarantine_price_rows])
+@pytest.mark.parametrize("query", [Q.quarantine_price_rows, Q.dedup_savings, Q.quote_on_fresh_catalog])
 def test_survey_lines_are_tagged_once(spark, small_tables, query):
     # Tagging needs each file's price quartiles; a plan that starts from stored lines has none.
     assert "percentile" not in query(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
