@@ -15,6 +15,7 @@ from preciario import rules
 from preciario.functions.items import string_array, string_map
 from preciario.functions.text import trim_unicode
 from preciario.operators.ordering import rank_by_unique_key
+from preciario.sources import snapshots
 
 BOM = "\ufeff"
 
@@ -63,6 +64,21 @@ def require_accepted(headers: DataFrame) -> DataFrame:
     return accepted
 
 
+def distinct_lines(price_rows: DataFrame) -> DataFrame:
+    """Each line once, by its file and line number.
+
+    Few lines have copies. These are found by their keys alone, so that only
+    they are shuffled whole. The keys are stored, because from their size Spark
+    then knows whether it can send them to the lines.
+    """
+    key = ["source_file", "line_no"]
+    work = snapshots.new_work_root(price_rows.sparkSession, "distinct_lines")
+    counted = price_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    copied = snapshots.stored(counted.select(*key), f"{work}/copied")
+    once = price_rows.join(copied, key, "left_anti")
+    return once.unionByName(price_rows.join(copied, key, "left_semi").dropDuplicates(key))
+
+
 def load_survey_rows(
     price_rows: DataFrame,
     headers: DataFrame,
@@ -78,9 +94,9 @@ def load_survey_rows(
     steps absorb them.
     """
     accepted = require_accepted(headers) if check else headers.where("accepted").select("source_file", "file_seq")
-    lines = price_rows.join(accepted, "source_file")
-    if distinct:
-        lines = lines.dropDuplicates(["source_file", "line_no"])
+    lines = distinct_lines(price_rows) if distinct else price_rows
+    # One row per survey file, so it is sent to the lines, which stay where they are.
+    lines = lines.join(F.broadcast(accepted), "source_file")
     renamed = [F.col(raw).alias(new) for raw, new in rules.SURVEY_COLUMN_NAMES.items()]
     return lines.select(
         "source_file",
