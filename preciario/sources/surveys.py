@@ -109,4 +109,4 @@ def load_survey_rows(
 def unloadable_lines(price_rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Distinct lines of files that were rejected or have no header record."""
     accepted = headers.where("accepted").select("source_file")
-    return price_rows.dropDuplicates(["source_file", "line_no"]).join(accepted, "source_file", "left_anti")
+    return price_rows.join(F.broadcast(accepted), "source_file", "left_anti").dropDuplicates(["source_file", "line_no"])
