@@ -16,7 +16,8 @@ from preciario import rules
 
 # Java regex fragments. (?U) makes \s and \p classes Unicode-aware.
 UNICODE_SPACE = r"(?U)\s"
-_TRIM_PATTERN = r"(?U)^\s+|\s+$"
+# The characters that (?U)\s stands for.
+WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = r"(?U)\s+"
 # A plain decimal number: optional sign, digits, optional point and digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -28,7 +29,7 @@ def _col(c) -> Column:
 
 def trim_unicode(c) -> Column:
     """Remove surrounding Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def collapse_spaces(c) -> Column:
@@ -36,15 +37,37 @@ def collapse_spaces(c) -> Column:
     return F.regexp_replace(_col(c), _SPACE_RUN, " ")
 
 
+def is_ascii(c) -> Column:
+    """True when every character takes one byte; far cheaper than looking for the others."""
+    return F.octet_length(_col(c)) == F.length(_col(c))
+
+
+def _holds_any(text: Column, parts) -> Column:
+    return reduce(lambda one, other: one | other, [F.instr(text, part) > 0 for part in parts], F.lit(False))
+
+
 def repair_text(c, repairs=rules.TEXT_REPAIRS) -> Column:
     """Trim, lower-case, apply the ordered repairs, collapse white space.
 
     Null stays null. The repairs run one after another, so a later pair sees
     the output of the earlier ones.
+
+    Damaged letters and odd white space are rare, and looking for each in turn
+    costs more than all the rest of a text's cleaning. So most texts are told
+    apart first: none of the repairs applies to a text that lacks one character
+    of each.
     """
-    out = F.lower(trim_unicode(c))
-    out = reduce(lambda acc, pair: F.replace(acc, F.lit(pair[0]), F.lit(pair[1])), repairs, out)
-    return collapse_spaces(out)
+    c = _col(c)
+    plain = F.lower(trim_unicode(c))
+    signs = {next((ch for ch in damaged if not ch.isascii()), damaged) for damaged, _ in repairs}
+    letters = "".join(sorted(sign for sign in signs if not sign.isascii()))
+    damaged = _holds_any(F.lower(c), sorted(sign for sign in signs if sign.isascii()))
+    tidy = is_ascii(c) & ~damaged & ~_holds_any(c, ("  ", *"\t\n\x0b\f\r"))
+    if letters:
+        damaged = damaged | F.lower(c).rlike(f"[{letters}]")
+    pairs = F.array(*[F.struct(F.lit(old).alias("old"), F.lit(new).alias("new")) for old, new in repairs or [(" ", " ")]])
+    repaired = F.aggregate(pairs, plain, lambda text, pair: F.replace(text, pair["old"], pair["new"]))
+    return F.when(tidy, F.lower(F.trim(c))).otherwise(collapse_spaces(F.when(damaged, repaired).otherwise(plain)))
 
 
 @lru_cache(maxsize=1)
@@ -68,7 +91,7 @@ def _accent_table() -> tuple[str, str]:
 def fold_accents(c) -> Column:
     """Canonical decomposition, then drop combining marks: ``ñ`` becomes ``n``."""
     src, dst = _accent_table()
-    return F.regexp_replace(F.translate(_col(c), src, dst), r"\p{Mn}", "")
+    return F.when(is_ascii(c), _col(c)).otherwise(F.regexp_replace(F.translate(_col(c), src, dst), r"\p{Mn}", ""))
 
 
 def search_name(product, presentation, brand, repairs=rules.TEXT_REPAIRS) -> Column:
@@ -86,8 +109,8 @@ def search_name_from_clean(product, presentation, brand, repairs=rules.TEXT_REPA
     """``search_name`` for parts that are already repaired and never null."""
     joined = repair_text(F.concat_ws(" ", _col(product), _col(presentation), _col(brand)), repairs)
     bare = F.regexp_replace(fold_accents(joined), r"(?U)[^\p{L}\p{N}_\s]", "")
-    words = F.filter(F.split(bare, _SPACE_RUN), lambda w: F.length(w) > 1)
-    return F.array_join(words, " ")
+    # White space is single spaces by now, or several where punctuation stood between them.
+    return F.btrim(F.regexp_replace(bare, r"(?U)(?<!\S)\S?( +|$)", ""))
 
 
 def is_number(c) -> Column:

@@ -106,7 +106,7 @@ def price_fences(priced: DataFrame, multiplier: float = rules.OUTLIER_MULTIPLIER
 
 
 def _priced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_price", F.when(is_number("price"), to_number("price")))
+    return rows.withColumn("_price", to_number("price"))
 
 
 def counted_prices(rows: DataFrame, chain_aliases: DataFrame, repairs=rules.TEXT_REPAIRS) -> DataFrame:
@@ -134,7 +134,8 @@ def tag_lines(
     if not distinct:
         counted = counted.select("source_file", "row_seq", "_price").dropDuplicates(["source_file", "row_seq"])
     fences = price_fences(counted, multiplier).select("source_file", "lower", "upper")
-    joined = tagged.join(fences, "source_file", "left")
+    # One row per survey file, so the lines needn't be shuffled to meet it.
+    joined = tagged.join(F.broadcast(fences), "source_file", "left")
     chain_ok = F.col("_canonical").isNotNull()
     price_ok = F.col("_price") > 0
     in_fence = F.col("_price").between(F.col("lower"), F.col("upper"))

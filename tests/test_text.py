@@ -1,8 +1,11 @@
 """Text repairs, accent folding, search names, numbers and dates."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from preciario import rules
 from preciario.functions import text as T
 
 
@@ -72,3 +75,18 @@ def test_last_position(spark):
 def test_capitalize_first(spark):
     df = spark.createDataFrame([("la alacena",), ("",), ("MERCADIA",)], "v string")
     assert [r[0] for r in df.select(T.capitalize_first("v")).collect()] == ["La alacena", "", "Mercadia"]
+
+
+def test_repairs_of_tidy_and_odd_texts(spark):
+    odd = ["", " ", "a  b", "a\tb ", "\x0ba", "M XICO", "m xico  d", "CAFÉ x", "PI¥A", "pi¥a  ", "　µ", "İx", "a\u0085", "ÀN  y", "Tamaño"]
+    odd += [f"{chr(n)}a{chr(n)} b{chr(n)}" for n in range(1, 0x3100)]
+    texts = spark.createDataFrame([(t,) for t in odd], "v string")
+    trimmed = F.regexp_replace("v", r"(?U)^\s+|\s+$", "")
+    expected = F.lower(trimmed)
+    for damaged, intact in rules.TEXT_REPAIRS:
+        expected = F.replace(expected, F.lit(damaged), F.lit(intact))
+    expected = F.regexp_replace(expected, r"(?U)\s+", " ")
+    found = texts.select("v", T.trim_unicode("v").alias("t"), trimmed.alias("t0"), T.repair_text("v").alias("r"), expected.alias("r0"), T.search_name("v", "v", F.lit("x yz")).alias("s"))
+    for row in found.collect():
+        assert (row.t, row.r) == (row.t0, row.r0), ascii(row.v)
+        assert row.s == " ".join(w for w in re.split(" +", row.s) if len(w) > 1), ascii(row.v)
