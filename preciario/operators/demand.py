@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from preciario.functions.text import repair_text, trim_unicode
 from preciario.operators.ordering import one_row_join
+from preciario.session import settle
+from preciario.sources.surveys import distinct_lines
 
 
 def popular_terms(parsed_items: DataFrame, min_share: float = 0.0015) -> DataFrame:
@@ -36,12 +38,16 @@ def predict_missing_category(price_rows: DataFrame, features: int = 1 << 16) ->
     aggregated pairs rather than every line. Copies of a line count once. When
     no line has a category, every prediction is null.
     """
-    lines = price_rows.dropDuplicates(["source_file", "line_no"]).where(F.col("producto").isNotNull()).select(
+    named = distinct_lines(price_rows).where(F.col("producto").isNotNull())
+    # Each spelling is repaired once, and every step below starts from these counts.
+    spelled = settle(named.groupBy("producto", "categoria").agg(F.count(F.lit(1)).alias("n")))
+    lines = spelled.select(
         repair_text("producto").alias("product"),
         F.upper(trim_unicode("categoria")).alias("label"),
         F.col("categoria").isNull().alias("unlabelled"),
+        "n",
     )
-    pairs = lines.where(~F.col("unlabelled")).groupBy("product", "label").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = lines.where(~F.col("unlabelled")).groupBy("product", "label").agg(F.sum("n").alias("lines"))
     majority = pairs.groupBy("product").agg(F.min_by("label", F.struct(-F.col("lines"), F.col("label"))).alias("majority"))
     wanted = lines.where(F.col("unlabelled")).select("product").distinct()
 
