@@ -8,10 +8,14 @@ header, since cells are found by their place in it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from preciario import rules
 from preciario.functions.text import trim_unicode
@@ -44,11 +48,32 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(checked, "source_file", "left").select("source_file", "path", F.coalesce("header_line", F.lit("")).alias("header_line"), F.coalesce("readable", F.lit(True)).alias("readable"))
 
 
+def with_row_seq(records: DataFrame) -> DataFrame:
+    """Adds ``row_seq``, each record's place in its file, where 1 is the header. A file's records must follow each other in one partition."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            files = batch.column("source_file")
+            codes = files.dictionary_encode().indices.to_numpy()
+            starts = np.flatnonzero(np.diff(codes, prepend=-1))
+            lengths = np.diff(starts, append=len(codes))
+            place = np.arange(len(codes)) - np.repeat(starts, lengths)
+            if files[0].as_py() == last:
+                place[: lengths[0]] += seen
+            last, seen = files[-1].as_py(), int(place[-1]) + 1
+            yield batch.append_column("row_seq", pa.array(place + 2, pa.int64()))
+
+    return records.mapInArrow(number, StructType([*records.schema, StructField("row_seq", LongType())]))
+
+
 def read_alike(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
     """The records of files with one header, under the names that the catalog jobs use, with their order in ``row_seq``.
 
     Quoted cells may hold line breaks, so a file is read from start to end by
-    one task; numbering its records starts from there.
+    one task. That task numbers its records too, so none is shuffled.
     """
     targets = [rules.HEADER_ALIASES.get(name) or rules.SURVEY_COLUMN_NAMES.get(name) for name in header]
     cells = spark.read.csv(
@@ -60,9 +85,7 @@ def read_alike(spark: SparkSession, paths: list[str], header: list[str]) -> Data
         cell = F.col(f"c{targets.index(name)}") if name in targets else F.lit(None).cast("string")
         return F.when(~cell.isin(*NO_VALUE), cell).alias(name)
 
-    records = cells.select(file_name().alias("source_file"), F.monotonically_increasing_id().alias("id"), *map(column, rules.SURVEY_COLUMN_NAMES.values()))
-    order = Window.partitionBy("source_file").orderBy("id")
-    return records.withColumn("row_seq", F.row_number().over(order).cast("bigint") + 1).drop("id")
+    return with_row_seq(cells.select(file_name().alias("source_file"), *map(column, rules.SURVEY_COLUMN_NAMES.values())))
 
 
 def import_survey_csv_files(spark: SparkSession, folder: str) -> Import:

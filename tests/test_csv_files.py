@@ -42,6 +42,12 @@ def test_records_keep_their_order_in_long_files(spark, tmp_path):
     assert lines.count() == 3 * 19_998 and lines.where("price != row_seq or product != concat('pan ', file_seq - 1)").count() == 0
 
 
+def test_lines_are_not_shuffled(spark, tmp_path):
+    lines = import_survey_csv_files(spark, write(tmp_path, {"a.csv": UPPER + "-99,19,3,pan,Sur,,\n"})).lines
+    read = lines.drop("file_seq")._jdf.queryExecution().optimizedPlan().toString()
+    assert "csv" in read and "Window" not in read
+
+
 def test_no_usable_file_fails(spark, tmp_path):
     with pytest.raises(NoAcceptedFiles):
         import_survey_csv_files(spark, write(tmp_path, {"a.csv": "x,y\n1,2\n"}))
