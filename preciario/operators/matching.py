@@ -87,7 +87,8 @@ def matching_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
     """
     ruled = with_term_rules(terms)
     longest = F.array_max(F.transform("stems", lambda s: F.struct(F.length(s).alias("n"), s.alias("stem"))))
-    keyed = ruled.withColumn("gram", F.substring(longest["stem"], 1, 3))
+    # Never null, or Spark would test it for every item of every list before the terms are made distinct.
+    keyed = ruled.withColumn("gram", F.coalesce(F.substring(longest["stem"], 1, 3), F.lit("")))
     candidates = keyed.join(texts.withColumn("gram", F.explode(_grams(F.col("text")))), ["use_product", "gram"])
     return candidates.where(text_matches(F.col("text"), F.col("stems"), F.col("exclusions"))).select("term", "use_product", "text")
 

@@ -63,3 +63,12 @@ def test_candidates_by_characters_miss_no_match(spark):
     everything = with_term_rules(terms).join(texts, "use_product").where(text_matches(F.col("text"), F.col("stems"), F.col("exclusions")))
     wanted = sorted(map(tuple, everything.select("term", "use_product", "text").collect()))
     assert wanted and sorted(map(tuple, matching_texts(terms, texts).collect())) == wanted
+
+
+def test_search_rules_are_made_once_per_distinct_term(spark):
+    items = spark.createDataFrame([(1, 0, "2 kg papa"), (2, 0, "papa")], "request_id long, item_pos int, item_text string")
+    texts = spark.createDataFrame([(True, "papa blanca")], "use_product boolean, text string")
+    found = matching_texts(parse_items(items).select("term").distinct(), texts.union(texts.selectExpr("not use_product", "text")))
+    assert {r["term"] for r in found.collect()} == {"papa"}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "array_max" in line]
