@@ -75,7 +75,8 @@ def build_search_names(price_rows: DataFrame, repairs=rules.TEXT_REPAIRS) -> Dat
 
 def with_chain(rows: DataFrame, chain_aliases: DataFrame, repairs=rules.TEXT_REPAIRS) -> DataFrame:
     """Adds ``_canonical``: the accepted chain of the line, or null."""
-    keyed = rows.withColumn("_chain_key", repair_text("chain", repairs))
+    # A lone space is no alias. Without it the key could be null, and Spark would clean each chain once more to test for that.
+    keyed = rows.withColumn("_chain_key", F.coalesce(repair_text("chain", repairs), F.lit(" ")))
     return keyed.join(_aliases(chain_aliases), "_chain_key", "left").drop("_chain_key")
 
 

@@ -88,3 +88,12 @@ def test_merge_keeps_last_brand_and_is_idempotent(spark):
     counts = merge.catalog_load_counts(twice_plan).first()
     assert (counts["inserted"], counts["modified"], counts["unchanged"], counts["catalog_size"]) == (0, 0, 1, 1)
     assert sorted(map(tuple, merge.upsert_catalog(twice_plan).collect())) == sorted(map(tuple, snapshot.collect()))
+
+
+def test_chains_are_cleaned_once_for_the_fences(spark):
+    rows = spark.createDataFrame([("a.csv", 1, "Mercadia ", "2.5"), ("a.csv", 2, None, "3")], "source_file string, row_seq long, chain string, price string")
+    aliases = spark.createDataFrame([("mercadia", "Mercadia")], "alias string, chain string")
+    counted = cleaning.counted_prices(rows, aliases)
+    assert [r["row_seq"] for r in counted.collect()] == [1]
+    counted, alone = (df._jdf.queryExecution().optimizedPlan().toString().count("lower(trim(chain") for df in (counted, cleaning.with_chain(rows, aliases)))
+    assert counted == alone > 0
